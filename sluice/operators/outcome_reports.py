@@ -20,15 +20,16 @@ def _nulls_last(c: str):
     return [F.col(c).isNull(), F.col(c)]
 
 
-def animal_current(clean: DataFrame) -> DataFrame:
+def animal_current(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per animal: attributes of its latest event plus event counts.
 
     The latest event has the greatest ``ts`` (NULL counts as earliest); ties
     go to the smallest attribute tuple, NULL after any value.  A single
     ``min_by`` over a composite ordering key does this in one aggregation.
+    ``by`` adds grouping columns (one row per animal and, say, snapshot date).
     """
     rows = clean.where(F.col("animal_id").isNotNull()).select(
-        "animal_id", "name", F.col("date_of_birth").alias("dob"), "sex", "animal_type",
+        *by, "animal_id", "name", F.col("date_of_birth").alias("dob"), "sex", "animal_type",
         "breed", "color", "ts", "outcome_type",
     )
     order_key = F.struct(
@@ -36,14 +37,14 @@ def animal_current(clean: DataFrame) -> DataFrame:
         *[part for c in ATTRIBUTES for part in _nulls_last(c)],
     )
     payload = F.struct(*ATTRIBUTES, "outcome_type")
-    agg = rows.groupBy("animal_id").agg(
+    agg = rows.groupBy(*by, "animal_id").agg(
         F.min_by(payload, order_key).alias("latest"),
         F.count(F.lit(1)).alias("events"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
     return agg.select(
-        "animal_id", *[F.col(f"latest.{c}").alias(c) for c in ATTRIBUTES],
+        *by, "animal_id", *[F.col(f"latest.{c}").alias(c) for c in ATTRIBUTES],
         "events", "first_ts", "last_ts", F.col("latest.outcome_type").alias("last_outcome_type"),
     )
 

@@ -25,9 +25,10 @@ def clean_outcomes(raw: DataFrame, strict_ts: bool = False) -> DataFrame:
     ``time`` are derived from ``ts``; ``outcome_type_id`` encodes the label.
     """
     ts = fo.parse_event_ts(F.col("datetime"), strict=strict_ts)
+    extra = [c for c in raw.columns if c not in OUTCOME_COLUMNS]
     staged = raw.select(
         *[fo.clean_name(F.col(c)).alias(c) if c == "name" else F.col(c) for c in OUTCOME_COLUMNS],
-        ts.alias("ts"),
+        ts.alias("ts"), *extra,
     )
     return staged.select(
         *OUTCOME_COLUMNS,
@@ -37,6 +38,7 @@ def clean_outcomes(raw: DataFrame, strict_ts: bool = False) -> DataFrame:
         fo.date_key(F.col("ts")).alias("date_id"),
         fo.time_of_day(F.col("ts")).alias("time"),
         fo.encode_outcome_type(F.col("outcome_type")).alias("outcome_type_id"),
+        *extra,
     )
 
 
