@@ -3,6 +3,15 @@
 A message value is UTF-8 JSON.  It is parsed once into a VARIANT; presence of
 keys and the JSON type of each leaf are read from the variant, which tells a
 missing key from an explicit ``null`` and a number from a numeric string.
+A parent that is null or not an object leaves its leaves absent, so leaf
+presence also covers the nested objects.  Valid messages are then cast to
+the message struct in one step.
+
+The parse, the leaf lookups and the checks sit in separate projections; an
+expression used more than once is not copied into the next projection, so
+the parse runs once per message.  Valid rows come out of a generator
+(``inline`` of a filtered one-element array) rather than a filter, because
+predicate pushdown would copy the parse into the pushed-down condition.
 """
 
 from __future__ import annotations
@@ -10,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 # Leaf fields of a listing message: (JSON path, kind, output column).
 # kind is "text", "number" (any JSON number) or "int"/"bigint" (integral).
 MESSAGE_FIELDS = [
@@ -30,11 +40,6 @@ MESSAGE_FIELDS = [
     ("$.vehicle.year", "int", "year"),
     ("$.airport_city", "text", "airport_city"),
 ]
-NESTED_OBJECTS = ["$.location", "$.owner", "$.vehicle"]
-TOP_LEVEL_KEYS = [
-    "$.fuelType", "$.rating", "$.renterTripsTaken", "$.reviewCount", "$.location",
-    "$.owner", "$.vehicle", "$.airport_city",
-]
 # Columns of car_rental_data, in table order.
 CAR_RENTAL_ORDER = [
     "fueltype", "rating", "rentertripstaken", "reviewcount", "city", "country", "state",
@@ -42,80 +47,79 @@ CAR_RENTAL_ORDER = [
     "airport_city",
 ]
 
+# Rejection reasons, in the order the checks run.
 REASONS = ["invalid_utf8", "invalid_json", "missing_key", "wrong_type"]
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _OUTPUT_TYPE = {"text": "string", "number": "double", "int": "int", "bigint": "bigint"}
 
-PARSED = "_message"
-
+CHECKED = "_checked"
+_PARSED = "_parsed"
 
-def _type_of(path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get({PARSED}, '{path}'))")
 
+def _leaf(i: int) -> str:
+    return f"_leaf{i}"
 
-def _present(path: str) -> Column:
-    return F.expr(f"variant_get({PARSED}, '{path}')").isNotNull()
 
+def _all(cs: list[Column]) -> Column:
+    out = cs[0]
+    for c in cs[1:]:
+        out = out & c
+    return out
 
-def _is_object(path: str) -> Column:
-    return F.coalesce(_type_of(path).startswith("OBJECT"), F.lit(False))
 
-
-def _type_ok(path: str, kind: str) -> Column:
-    t = _type_of(path)
+def _type_ok(leaf: Column, kind: str) -> Column:
+    """Whether a leaf (a VARIANT, NULL when absent) has the JSON type ``kind`` or is null."""
+    t = F.schema_of_variant(leaf)
     if kind == "text":
         return t.isin("STRING", "VOID")
     if kind == "number":
         return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE", "VOID") | t.startswith("DECIMAL")
-    fits = F.expr(f"try_variant_get({PARSED}, '{path}', '{_OUTPUT_TYPE[kind]}')").isNotNull()
+    fits = F.try_variant_get(leaf, "$", _OUTPUT_TYPE[kind]).isNotNull()
     return (t == "VOID") | (t.isin(*_INTEGER_TYPES) & fits)
 
 
-def rejection_reason(value: Column) -> Column:
-    """First failing check of a message, or NULL for a valid one.
+def decode_messages(topic: DataFrame) -> DataFrame:
+    """Add ``_checked``: struct of the reason (NULL when valid) and the flat fields.
 
-    Expects the parsed variant in column ``_message`` (see :func:`decode_messages`).
+    Three projections: the parse, the sixteen leaf lookups, then the reason
+    and the typed fields read from the leaf columns.
     """
+    value = F.col("value")
     text = value.cast("string")
-    all_keys = [_present(k) for k in TOP_LEVEL_KEYS]
-    all_keys += [_is_object(p) for p in NESTED_OBJECTS]
-    all_keys += [_present(p) for p, _, _ in MESSAGE_FIELDS]
-    all_types = [_type_ok(p, kind) for p, kind, _ in MESSAGE_FIELDS]
-
-    def conj(cs):
-        out = cs[0]
-        for c in cs[1:]:
-            out = out & c
-        return out
-
-    return (
+    parsed = topic.withColumn(_PARSED, F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    leaves = parsed.select(
+        *topic.columns, F.col(_PARSED),
+        *[F.variant_get(F.col(_PARSED), p, "variant").alias(_leaf(i)) for i, (p, _, _) in enumerate(MESSAGE_FIELDS)],
+    )
+    present = _all([F.col(_leaf(i)).isNotNull() for i in range(len(MESSAGE_FIELDS))])
+    typed_ok = _all([_type_ok(F.col(_leaf(i)), kind) for i, (_, kind, _) in enumerate(MESSAGE_FIELDS)])
+    reason = (
         F.when(value.isNull(), F.lit("invalid_json"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(F.col(PARSED).isNull() | ~text.rlike(r"^[ \t\r\n]*\{"), F.lit("invalid_json"))
-        .when(~conj(all_keys), F.lit("missing_key"))
-        .when(~conj(all_types), F.lit("wrong_type"))
+        .when(F.col(_PARSED).isNull() | ~text.rlike(r"^[ \t\r\n]*\{"), F.lit("invalid_json"))
+        .when(~present, F.lit("missing_key"))
+        .when(~typed_ok, F.lit("wrong_type"))
     )
+    typed = {
+        name: F.try_variant_get(F.col(_leaf(i)), "$", _OUTPUT_TYPE[kind])
+        for i, (_, kind, name) in enumerate(MESSAGE_FIELDS)
+    }
+    checked = F.struct(reason.alias("reason"), *[typed[c].alias(c) for c in CAR_RENTAL_ORDER])
+    return leaves.select(*topic.columns, checked.alias(CHECKED))
 
 
-def decode_messages(topic: DataFrame) -> DataFrame:
-    """Add the parsed message (``_message``) and its ``reason`` (NULL when valid)."""
-    parsed = topic.withColumn(
-        PARSED,
-        F.when(F.is_valid_utf8(F.col("value").cast("string")),
-               F.try_parse_json(F.col("value").cast("string"))),
-    )
-    return parsed.withColumn("reason", rejection_reason(F.col("value")))
-
-
-def flat_listing_columns() -> list[Column]:
-    """car_rental_data columns read from the parsed message."""
-    return [
-        F.expr(f"try_variant_get({PARSED}, '{p}', '{_OUTPUT_TYPE[kind]}')").alias(name)
-        for p, kind, name in sorted(MESSAGE_FIELDS, key=lambda f: CAR_RENTAL_ORDER.index(f[2]))
-    ]
+def reason_column() -> Column:
+    return F.col(f"{CHECKED}.reason")
 
 
 def car_rental_rows(decoded: DataFrame) -> DataFrame:
     """One flat car_rental_data row per valid decoded message."""
-    return decoded.where(F.col("reason").isNull()).select(*flat_listing_columns())
+    valid = F.filter(F.array(F.col(CHECKED)), lambda s: s["reason"].isNull())
+    return decoded.select(F.inline(valid)).select(*CAR_RENTAL_ORDER)
+
+
+def rejected_rows(decoded: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``reason`` of every invalid decoded message."""
+    bad = F.filter(F.array(reason_column()), lambda r: r.isNotNull())
+    return decoded.select(*columns, F.explode(bad).alias("reason"))

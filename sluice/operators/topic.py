@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.messages import decode_messages
+from sluice.functions.messages import decode_messages, reason_column
 
 # Offsets per block when looking for late messages; see partition_offsets.
 LATE_BLOCK_OFFSETS = 1 << 16
@@ -13,7 +13,7 @@ LATE_BLOCK_OFFSETS = 1 << 16
 
 def message_check(topic: DataFrame) -> DataFrame:
     """Status ('ok' or 'bad') and rejection reason of every message."""
-    decoded = decode_messages(topic)
+    decoded = decode_messages(topic).select("partition", "offset", reason_column().alias("reason"))
     return decoded.select(
         "partition", "offset",
         F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("bad")).alias("status"),

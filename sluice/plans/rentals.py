@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.functions.messages import car_rental_rows, decode_messages
 from sluice.operators import rental_reports as reports
 from sluice.operators import topic as topic_ops
-from sluice.session import read_table
+from sluice.session import read_table, spread
 
 TOPIC_TABLE = "listing_topic"
 
@@ -24,11 +24,11 @@ def listing_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def car_rental_data(spark: SparkSession, root: str) -> DataFrame:
     """car_rental_data rows from every valid message of the topic."""
-    return car_rental_rows(decode_messages(listing_topic(spark, root)))
+    return car_rental_rows(decode_messages(spread(listing_topic(spark, root))))
 
 
 def rental_message_check(spark: SparkSession, root: str) -> DataFrame:
-    return topic_ops.message_check(listing_topic(spark, root))
+    return topic_ops.message_check(spread(listing_topic(spark, root)))
 
 
 def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,11 @@ TOPIC_FILE = "listing_topic.parquet"
 
 
 def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_topic_stream(spark, root, file_glob=TOPIC_FILE, max_files_per_trigger=max_files_per_trigger)
+    """The listing topic as a stream, each micro-batch spread over the cluster's cores."""
+    return read_topic_stream(
+        spark, root, file_glob=TOPIC_FILE, max_files_per_trigger=max_files_per_trigger,
+        min_partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def rental_consume(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -51,3 +51,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan is narrower.
+
+    Decoding JSON messages is CPU-bound.  A large input is already split into
+    many tasks and is returned unchanged; a small input stored as one file
+    (one task) is spread over the cluster's cores first, at the price of one
+    shuffle of that small input.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

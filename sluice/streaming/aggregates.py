@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.messages import car_rental_rows, decode_messages
+from sluice.functions.messages import car_rental_rows, decode_messages, reason_column, rejected_rows
 from sluice.functions.time import utc_date
+from sluice.session import spread
 from sluice.sinks.batches import read_batches, read_latest, write_batch
 
 
@@ -79,7 +80,7 @@ def reject_totals(messages: DataFrame) -> DataFrame:
     plain count at read time (distinct aggregates are not allowed in a
     streaming aggregation); the key space is reasons x topic partitions.
     """
-    bad = decode_messages(messages).where(F.col("reason").isNotNull())
+    bad = rejected_rows(decode_messages(messages), "partition", "timestamp")
     return bad.groupBy("reason", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_ts"),
@@ -126,13 +127,13 @@ def run_hourly_volume(messages: DataFrame, partials: str, checkpoint: str) -> li
     batches: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch)
+        decoded = decode_messages(spread(batch))
         partial = decoded.groupBy(
             F.window("timestamp", "1 hour").start.alias("window_start"),
             _payload_digest(F.col("value")).alias("digest"),
         ).agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("reason").isNull()).alias("valid_messages"),
+            F.count_if(reason_column().isNull()).alias("valid_messages"),
         )
         write_batch(partial, partials, batch_id)
         batches.append(batch_id)
