@@ -80,6 +80,21 @@ def rate_factor(type_col: Column) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*args), type_col), F.lit(1.0))
 
 
+def city_factor(city: Column) -> Column:
+    """1.5 in a major city (exact, case-sensitive name), else 1.0."""
+    return F.when(city.isin(MAJOR_CITIES), F.lit(MAJOR_CITY_FACTOR)).otherwise(F.lit(1.0))
+
+
+def adjusted_daily_rate(base: Column, vehicle_type: Column, city: Column) -> Column:
+    """(base x type factor) x city factor, not rounded."""
+    return base * rate_factor(vehicle_type) * city_factor(city)
+
+
+def adjusted_trips(base: Column, city: Column) -> Column:
+    """Base trips x city factor, truncated to an integer (53 -> 79 in a major city)."""
+    return (base * city_factor(city)).cast("int")
+
+
 def owner_permutation(id_col: Column, seed: int, lo: int, hi: int) -> Column:
     """Distinct ids in [lo, hi]: an affine permutation of the row id."""
     size = hi - lo + 1
@@ -145,7 +160,8 @@ def generate_listings(spark: SparkSession, n: int, city_states: DataFrame, make_
         _scaled(seed, "longitude", *LONGITUDE_RANGE, 6).alias("longitude"),
         owner_permutation(F.col("id"), seed, lo, hi).alias("owner_id"),
         stored_type.alias("type"),
-        (uniform_int(seed, "rate", *BASE_RATE_CENTS).cast("double") / 100.0 * rate_factor(price_type)).alias("rate"),
+        (uniform_int(seed, "rate", *BASE_RATE_CENTS).cast("double") / 100.0).alias("base_rate"),
+        price_type.alias("price_type"),
         uniform_int(seed, "year", *YEAR_RANGE).cast("int").alias("year"),
     )
     joined = (
@@ -153,19 +169,17 @@ def generate_listings(spark: SparkSession, n: int, city_states: DataFrame, make_
         .join(F.broadcast(lookup), F.lower(F.col("city")) == F.col("city_key"), "left")
         .crossJoin(F.broadcast(states))
     )
-    is_major = F.col("city").isin(MAJOR_CITIES)
-    factor = F.when(is_major, F.lit(MAJOR_CITY_FACTOR)).otherwise(F.lit(1.0))
     fallback = F.element_at("all_states", (F.floor(F.col("u_state") * F.size("all_states")) + 1).cast("int"))
     return joined.select(
         "fuelType",
         F.col("rating").cast("double").alias("rating"),
-        (F.col("base_trips") * factor).cast("int").alias("renterTripsTaken"),
+        adjusted_trips(F.col("base_trips"), F.col("city")).alias("renterTripsTaken"),
         "reviewCount",
         "city",
         F.lit("US").alias("Country"),
         F.coalesce("first_state", fallback).alias("state"),
         "latitude", "longitude", "owner_id", "type",
-        (F.col("rate") * factor).alias("daily_rate"),
+        adjusted_daily_rate(F.col("base_rate"), F.col("price_type"), F.col("city")).alias("daily_rate"),
         "make",
         F.element_at("models", (F.floor(F.col("u_model") * F.size("models")) + 1).cast("int")).alias("model"),
         "year",
