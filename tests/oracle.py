@@ -28,7 +28,7 @@ def _norm(v):
         f = float(v)
         return "nan" if math.isnan(f) else f
     if isinstance(v, int):
-        return float(v)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -44,19 +44,29 @@ def _norm(v):
     return v
 
 
-def _key(v):
-    """Sort key: floats rounded to 6 significant digits, None first."""
+def _leaves(v):
     if isinstance(v, tuple):
-        return tuple(_key(x) for x in v)
-    if isinstance(v, float):
-        return (1, "f", float(f"{v:.6g}"))
-    return (0, "", "") if v is None else (1, type(v).__name__, v)
+        for x in v:
+            yield from _leaves(x)
+    else:
+        yield v
+
+
+def _key(row):
+    """Sort key: exact leaves first, then floats rounded to 6 significant digits; None first."""
+    exact, approx = [], []
+    for v in _leaves(row):
+        if isinstance(v, float):
+            approx.append(float(f"{v:.6g}"))
+        else:
+            exact.append((0, "", "") if v is None else (1, type(v).__name__, v))
+    return tuple(exact), tuple(approx)
 
 
 def _close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
