@@ -73,19 +73,41 @@ def consecutive_events(clean: DataFrame) -> DataFrame:
     animal and time, ordered by ts then outcome type (NULL first).  The
     event's animal_type is carried along (the smallest one seen for the
     triple, should repeats disagree).
+
+    Ordering happens within (animal, day) groups; the first event of a day
+    takes the last event of the animal's previous active day, found with a
+    window over one row per active day.  An animal with a very large share
+    of all events is thus spread over its days instead of sorted in one task.
     """
     events = (
         clean.where(F.col("animal_id").isNotNull() & F.col("ts").isNotNull())
         .groupBy("animal_id", "ts", "outcome_type")
         .agg(F.min("animal_type").alias("animal_type"))
-    )
-    w = Window.partitionBy("animal_id").orderBy(F.col("ts"), F.col("outcome_type").asc_nulls_first())
-    return events.select(
+        .withColumn("day", F.to_date("ts"))
+    )
+    in_day = Window.partitionBy("animal_id", "day").orderBy(F.col("ts"), F.col("outcome_type").asc_nulls_first())
+    ordered = events.select(
+        "animal_id", "day", "ts", "outcome_type", "animal_type",
+        F.lag("outcome_type").over(in_day).alias("prev_type"),
+        F.lag("ts").over(in_day).alias("prev_ts"),
+        (F.row_number().over(in_day) == 1).alias("first_of_day"),
+    )
+    last_of_day = events.groupBy("animal_id", "day").agg(
+        F.max_by(F.struct("ts", "outcome_type"),
+                 F.struct("ts", F.col("outcome_type").isNotNull(), "outcome_type")).alias("last")
+    )
+    by_day = Window.partitionBy("animal_id").orderBy("day")
+    day_before = last_of_day.select("animal_id", "day", F.lag("last").over(by_day).alias("before"))
+    firsts = ordered.where("first_of_day").join(day_before, ["animal_id", "day"]).where(
+        F.col("before").isNotNull()
+    ).select(
         "animal_id", "ts", "outcome_type", "animal_type",
-        F.lag("outcome_type").over(w).alias("prev_type"),
-        F.lag("ts").over(w).alias("prev_ts"),
-        F.row_number().over(w).alias("seq"),
-    ).where(F.col("seq") > 1)
+        F.col("before.outcome_type").alias("prev_type"), F.col("before.ts").alias("prev_ts"),
+    )
+    rest = ordered.where(~F.col("first_of_day")).select(
+        "animal_id", "ts", "outcome_type", "animal_type", "prev_type", "prev_ts"
+    )
+    return rest.unionByName(firsts)
 
 
 def outcome_transitions(clean: DataFrame) -> DataFrame:

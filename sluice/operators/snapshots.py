@@ -46,29 +46,27 @@ def late_outcome_records(snapshots: DataFrame) -> DataFrame:
 
     A row of snapshot d is late when its datetime parses to a date before
     the previous snapshot date p and no row of p has the same animal_id and
-    datetime (so corrected rows are not late).
+    datetime (so corrected rows are not late).  Rows are deduplicated first
+    (repeats collapse map-side), then one window per (animal_id, datetime)
+    gathers the snapshot dates that event appears in.
     """
-    dates = snapshot_dates(snapshots).where(F.col("prev_date").isNotNull())
-    rows = snapshots.join(F.broadcast(dates), "snapshot_date").withColumn(
+    dates = snapshot_dates(snapshots)
+    rows = snapshots.select(*OUTCOME_COLUMNS, "snapshot_date").distinct().join(
+        F.broadcast(dates), "snapshot_date"
+    )
+    per_event = Window.partitionBy("animal_id", "datetime")
+    marked = rows.withColumn("seen_on", F.collect_set("snapshot_date").over(per_event)).withColumn(
         "event_date", F.to_date(parse_event_ts(F.col("datetime")))
     )
-    candidates = rows.where(F.col("event_date") < F.col("prev_date"))
-    seen = snapshots.select(
-        F.col("animal_id").alias("s_animal_id"),
-        F.col("datetime").alias("s_datetime"),
-        F.col("snapshot_date").alias("s_date"),
-    ).distinct()
-    late = candidates.join(
-        seen,
-        candidates["animal_id"].eqNullSafe(seen["s_animal_id"])
-        & (candidates["datetime"] == seen["s_datetime"])
-        & (candidates["prev_date"] == seen["s_date"]),
-        "left_anti",
+    late = marked.where(
+        F.col("prev_date").isNotNull()
+        & (F.col("event_date") < F.col("prev_date"))
+        & ~F.array_contains("seen_on", F.col("prev_date"))
     )
     return late.select(
         *OUTCOME_COLUMNS, "snapshot_date",
         F.datediff("snapshot_date", "event_date").alias("lateness_days"),
-    ).distinct()
+    )
 
 
 def outcome_quality_report(raw_snapshots: DataFrame) -> DataFrame:

@@ -60,8 +60,19 @@ def partition_offsets(topic: DataFrame, block: int = LATE_BLOCK_OFFSETS) -> Data
 
 
 def repeat_payloads(topic: DataFrame) -> DataFrame:
-    """Payloads (exact bytes) delivered at least twice, with their first occurrence."""
-    per_payload = topic.where(F.col("value").isNotNull()).groupBy("value").agg(
+    """Payloads (exact bytes) delivered at least twice, with their first occurrence.
+
+    A first pass counts 32-byte digests, so only digests seen twice move on;
+    the exact grouping then runs on those messages alone.  Most payloads are
+    unique, so the full bytes of the topic are never shuffled, and a digest
+    collision only adds a candidate that the exact pass sorts out.
+    """
+    messages = topic.where(F.col("value").isNotNull()).select(
+        "partition", "offset", "value", F.unhex(F.sha2("value", 256)).alias("digest")
+    )
+    repeated = messages.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    candidates = messages.join(repeated.select("digest"), "digest", "left_semi")
+    per_payload = candidates.groupBy("value").agg(
         F.min(F.struct("partition", "offset")).alias("first"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("partition").alias("partitions"),

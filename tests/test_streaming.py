@@ -88,3 +88,36 @@ def test_reject_counts_and_hourly(spark, sf_small, work):
     tot = hourly.agg(F.sum("messages"), F.sum("bad_messages")).first()
     assert tot[0] == read_table(spark, sf_small, "listing_topic").count()
     assert tot[1] == sum(want.values())
+
+
+def test_drain_raise_mode_and_jdbc_append(spark, sf_small, work):
+    import uuid
+
+    from sluice.sinks import jdbc
+    from sluice.streaming.drain import BadMessageError
+
+    with pytest.raises(Exception) as err:
+        drain_listing_topic(streams.topic_stream(spark, sf_small), f"{work}/t", f"{work}/q", f"{work}/ck",
+                            on_error="raise")
+    assert "BadMessageError" in str(err.value) or isinstance(err.value, BadMessageError)
+    url = f"jdbc:derby:memory:d{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    result = drain_listing_topic(streams.topic_stream(spark, sf_small), f"{work}/t2", f"{work}/q2", f"{work}/ck2",
+                                 jdbc_target={"url": url, "table": "car_rental_data", "properties": props})
+    assert jdbc.count_rows(spark, url, "car_rental_data", props) == result.rows(spark).count() > 0
+
+
+def test_consecutive_events_across_days(spark):
+    import datetime as dt
+
+    from sluice.operators.outcome_reports import consecutive_events
+
+    def ts(d, h):
+        return dt.datetime(2024, 1, d, h)
+
+    # Invented events: A1 twice on day 1 (one repeated), once on day 3; A2 once.
+    rows = [("A1", ts(1, 9), "Transfer", "Dog"), ("A1", ts(1, 9), None, "Dog"), ("A1", ts(1, 9), None, "Dog"),
+            ("A1", ts(3, 8), "Adoption", "Dog"), ("A2", ts(2, 1), "Died", "Cat")]
+    clean = spark.createDataFrame(rows, "animal_id string, ts timestamp_ntz, outcome_type string, animal_type string")
+    got = sorted(((r.prev_type, r.outcome_type, r.prev_ts.day) for r in consecutive_events(clean).collect()), key=str)
+    assert got == sorted([(None, "Transfer", 1), ("Transfer", "Adoption", 1)], key=str)
