@@ -98,3 +98,18 @@ def time_of_day(ts: Column) -> Column:
     """
     text = F.substring(ts.cast("string"), 12, 64)
     return F.when(F.length(text) > 8, F.rpad(text, 15, "0")).otherwise(text)
+
+
+# Days per unit of an age such as "2 years" or "3 weeks" (calendar approximations).
+AGE_UNIT_DAYS = {"year": 365, "month": 30, "week": 7, "day": 1}
+AGE_PATTERN = r"^\s*([0-9]+)\s+(year|month|week|day)s?\s*$"
+
+
+def age_in_days(c: Column) -> Column:
+    """Approximate age in days of text like '2 years' or '1 day'; NULL when unreadable."""
+    n = F.regexp_extract(c, AGE_PATTERN, 1)
+    unit = F.regexp_extract(c, AGE_PATTERN, 2)
+    factor = F.try_element_at(
+        F.create_map(*[x for k, v in AGE_UNIT_DAYS.items() for x in (F.lit(k), F.lit(v))]), unit
+    )
+    return F.when(c.rlike(AGE_PATTERN), n.try_cast("int") * factor)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.outcomes import ADOPTION_LABELS, OUTCOME_TYPE_CODES, RETURN_LABELS
+from sluice.functions.outcomes import ADOPTION_LABELS, OUTCOME_TYPE_CODES, RETURN_LABELS, age_in_days
 from sluice.functions.time import month_start, ntz_micros
 
 ATTRIBUTES = ["name", "dob", "sex", "animal_type", "breed", "color"]
@@ -233,3 +233,15 @@ def animals_multi_dim_rows(dim: DataFrame) -> DataFrame:
         _distinct_with_null("color").alias("colors"),
     )
     return agg.where(F.col("versions") >= 2)
+
+
+def outcome_age_profile(clean: DataFrame) -> DataFrame:
+    """Events and age at outcome (in days, from age_upon_outcome) per outcome and animal type."""
+    aged = clean.select("outcome_type", "animal_type", age_in_days(F.col("age_upon_outcome")).alias("age_days"))
+    return aged.groupBy("outcome_type", "animal_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("age_days").alias("aged_events"),
+        F.avg("age_days").alias("mean_age_days"),
+        F.min("age_days").alias("min_age_days"),
+        F.max("age_days").alias("max_age_days"),
+    )

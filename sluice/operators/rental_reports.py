@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.generator import MAJOR_CITIES
+
 FUEL_TYPES = ["Hybrid", "Gasoline", "Electric", "Diesel"]
 
 
@@ -154,3 +156,17 @@ def owner_state_spread(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
     )
     return agg.where(F.col("states") >= 2)
+
+
+def rental_rate_by_city_tier(rows: DataFrame) -> DataFrame:
+    """Listings, mean daily rate and mean trips per vehicle type in major versus other cities.
+
+    A city is major when it is exactly one of the generator's five major
+    cities, whose listings are priced and booked 1.5 times higher.
+    """
+    tier = F.when(F.col("city").isin(MAJOR_CITIES), F.lit("major")).otherwise(F.lit("other"))
+    return rows.groupBy("type", tier.alias("city_tier")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("daily_rate").alias("mean_rate"),
+        F.avg("rentertripstaken").alias("mean_trips"),
+    )

@@ -141,3 +141,7 @@ def outcomes_distinct_animals_approx(spark: SparkSession, root: str, run_date=No
 def animals_multi_dim_rows(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return reports.animals_multi_dim_rows(dim_animals(spark, root, run_date))
 
+
+
+def outcome_age_profile(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    return reports.outcome_age_profile(outcomes_clean(spark, root, run_date))

@@ -5,7 +5,7 @@ name in :mod:`sluice.plans.outcomes` returns for the latest snapshot; the
 tests compare the two.  The SQL is a specification, not the execution path.
 """
 
-from sluice.functions.outcomes import NA_TOKENS, OUTCOME_TYPE_CODES
+from sluice.functions.outcomes import AGE_PATTERN, AGE_UNIT_DAYS, NA_TOKENS, OUTCOME_TYPE_CODES
 from sluice.schemas import OUTCOME_COLUMNS
 
 
@@ -174,3 +174,17 @@ SELECT animal_id, count(*) AS versions,
   count(DISTINCT breed) + max(CASE WHEN breed IS NULL THEN 1 ELSE 0 END) AS breeds,
   count(DISTINCT color) + max(CASE WHEN color IS NULL THEN 1 ELSE 0 END) AS colors
 FROM dim GROUP BY animal_id HAVING count(*) >= 2"""
+
+_UNITS = " ".join(f"WHEN '{k}' THEN {v}" for k, v in AGE_UNIT_DAYS.items())
+
+OUTCOME_AGE_PROFILE_SQL = f"""WITH {CLEAN_OUTCOMES_CTE},
+aged AS (
+  SELECT outcome_type, animal_type,
+    CASE WHEN regexp_matches(age_upon_outcome, '{AGE_PATTERN}')
+      THEN TRY_CAST(regexp_extract(age_upon_outcome, '{AGE_PATTERN}', 1) AS INTEGER)
+        * CASE regexp_extract(age_upon_outcome, '{AGE_PATTERN}', 2) {_UNITS} END END AS age_days
+  FROM clean
+)
+SELECT outcome_type, animal_type, count(*) AS events, count(age_days) AS aged_events,
+  avg(age_days) AS mean_age_days, min(age_days) AS min_age_days, max(age_days) AS max_age_days
+FROM aged GROUP BY ALL"""

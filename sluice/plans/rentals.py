@@ -81,3 +81,7 @@ def listing_density_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_state_spread(spark: SparkSession, root: str) -> DataFrame:
     return reports.owner_state_spread(car_rental_data(spark, root))
+
+
+def rental_rate_by_city_tier(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rental_rate_by_city_tier(car_rental_data(spark, root))

@@ -7,6 +7,7 @@ the tests compare each query of :mod:`sluice.plans.rentals`,
 """
 
 from sluice.functions.messages import CAR_RENTAL_ORDER, MESSAGE_FIELDS
+from sluice.operators.generator import MAJOR_CITIES
 from sluice.plans.listings_sql import _parse
 from sluice.schemas import LISTING_CSV_COLUMNS, LISTING_NUMERIC_COLUMNS
 
@@ -196,3 +197,10 @@ SELECT {_t("fuelType")} AS "fuelType", {_parse("rating")} AS rating, {_parse("re
     type := {_t("type")}, year := {_parse("year")}) AS vehicle,
   {_t("airport_city")} AS airport_city
 FROM listing_csv WHERE {_ACCEPTED}"""
+
+_MAJORS = ", ".join("'" + c + "'" for c in MAJOR_CITIES)
+
+RENTAL_RATE_BY_CITY_TIER_SQL = f"""WITH {CHECKED_MESSAGES_CTE}
+SELECT type, CASE WHEN city IN ({_MAJORS}) THEN 'major' ELSE 'other' END AS city_tier,
+  count(*) AS listings, avg(daily_rate) AS mean_rate, avg(rentertripstaken) AS mean_trips
+FROM car_rental_data GROUP BY ALL"""

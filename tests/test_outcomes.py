@@ -115,3 +115,12 @@ def test_by_month_type_counts_every_fact(spark):
     assert got[(2023, 3, "Return to Owner")] == 2
     assert got[(None, None, None)] == 1
     assert sum(got.values()) == 7
+
+
+def test_age_in_days(spark):
+    from sluice.functions.outcomes import age_in_days
+
+    df = spark.createDataFrame([("2 years",), ("1 year",), ("5 months",), ("3 weeks",), ("1 day",), ("0 days",),
+                                ("NULL",), (None,), ("two years",)], "a string")
+    got = [r.d for r in df.select(age_in_days(F.col("a")).alias("d")).collect()]
+    assert got == [730, 365, 150, 21, 1, 0, None, None, None]
