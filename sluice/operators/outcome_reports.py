@@ -24,7 +24,8 @@ def animal_current(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per animal: attributes of its latest event plus event counts.
 
     The latest event has the greatest ``ts`` (NULL counts as earliest); ties
-    go to the smallest attribute tuple, NULL after any value.  A single
+    go to the smallest attribute tuple, NULL after any value (then the
+    smallest outcome type, so the choice is deterministic).  A single
     ``min_by`` over a composite ordering key does this in one aggregation.
     ``by`` adds grouping columns (one row per animal and, say, snapshot date).
     """
@@ -34,7 +35,7 @@ def animal_current(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
     order_key = F.struct(
         F.col("ts").isNull(), -ntz_micros(F.col("ts")),
-        *[part for c in ATTRIBUTES for part in _nulls_last(c)],
+        *[part for c in ATTRIBUTES + ["outcome_type"] for part in _nulls_last(c)],
     )
     payload = F.struct(*ATTRIBUTES, "outcome_type")
     agg = rows.groupBy(*by, "animal_id").agg(

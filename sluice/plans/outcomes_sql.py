@@ -92,7 +92,7 @@ ANIMAL_CURRENT_SQL = f"""WITH {CLEAN_OUTCOMES_CTE},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY animal_id ORDER BY ts DESC NULLS LAST,
     name ASC NULLS LAST, date_of_birth ASC NULLS LAST, sex ASC NULLS LAST, animal_type ASC NULLS LAST,
-    breed ASC NULLS LAST, color ASC NULLS LAST) AS rn,
+    breed ASC NULLS LAST, color ASC NULLS LAST, outcome_type ASC NULLS LAST) AS rn,
     count(*) OVER (PARTITION BY animal_id) AS events,
     min(ts) OVER (PARTITION BY animal_id) AS first_ts,
     max(ts) OVER (PARTITION BY animal_id) AS last_ts
