@@ -1,4 +1,4 @@
-"""Reference SQL for the snapshot history and page extraction queries.
+"""Specification SQL for the snapshot history and page extraction queries.
 
 Plain SQL (DuckDB dialect) over ``outcome_snapshots`` and ``outcome_pages``
 stating what the queries of :mod:`sluice.plans.history` and

@@ -1,4 +1,4 @@
-"""Reference SQL for the listing CSV queries of :mod:`sluice.plans.listings`.
+"""Specification SQL for the listing CSV queries of :mod:`sluice.plans.listings`.
 
 Plain SQL (DuckDB dialect) over ``listing_csv`` and the catalogues, used by
 the tests to state what each query returns.

@@ -1,4 +1,4 @@
-"""Reference SQL for the outcome queries, as plain SQL over the input tables.
+"""Specification SQL for the outcome queries, as plain SQL over the input tables.
 
 Each constant states in SQL (DuckDB dialect) what the query of the same
 name in :mod:`sluice.plans.outcomes` returns for the latest snapshot; the

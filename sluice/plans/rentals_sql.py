@@ -1,4 +1,4 @@
-"""Reference SQL for the topic and rental-table queries.
+"""Specification SQL for the topic and rental-table queries.
 
 Plain SQL (DuckDB dialect) over ``listing_topic`` and ``listing_csv``.
 ``VALID_MESSAGES_CTE`` restates the message check with SQL JSON functions;

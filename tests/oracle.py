@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB result of reference SQL over the same tables."""
+"""Compare a Spark result with a DuckDB result of specification SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against exact or brute-force versions."""
+"""Queries without specification SQL, checked against exact or brute-force versions."""
 
 from __future__ import annotations
 
