@@ -32,6 +32,8 @@ def variant(**changes):
     return json.dumps(msg).encode()
 
 
+# Payloads and their expected reasons; the broken ones (truncated, empty,
+# invalid UTF-8, wrong types) are corrupted on purpose for the test.
 CASES = [
     (VALID_BYTES := json.dumps(VALID).encode(), None),
     (VALID_BYTES, None),
