@@ -24,9 +24,13 @@ def snapshots_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_read(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """One day's snapshot rows with empty fields and NA tokens as NULL."""
+    """One day's snapshot rows with empty fields and NA tokens as NULL.
+
+    A given date without rows raises; the latest date, taken from the data,
+    has rows by construction and needs no second look.
+    """
     snaps = snapshots_of(spark, root)
-    return read_snapshot(snaps, resolve_run_date(snaps, run_date))
+    return read_snapshot(snaps, resolve_run_date(snaps, run_date), check=run_date is not None)
 
 
 def outcomes_clean(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -96,7 +100,7 @@ def star_schema(spark: SparkSession, root: str, run_date=None, staging_dir: str
     """
     snaps = snapshots_of(spark, root)
     day = resolve_run_date(snaps, run_date)
-    snapshot = read_snapshot(snaps, day)
+    snapshot = read_snapshot(snaps, day, check=run_date is not None)
     base = staging_dir or new_work_dir(spark, "star-schema")
     counts = build_star_schema(spark, snapshot, f"{base}/{day.isoformat()}")
     return counts_frame(spark, counts)
