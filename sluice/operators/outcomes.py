@@ -17,7 +17,7 @@ CLEAN_EXTRA = ["sex", "is_fixed", "ts", "date_id", "time", "outcome_type_id"]
 ANIMAL_COLUMNS = ["animal_id", "name", "dob", "sex", "animal_type", "breed", "color"]
 
 
-def clean_outcomes(raw: DataFrame, strict_ts: bool = False) -> DataFrame:
+def clean_outcomes(raw: DataFrame, strict_ts: bool = False, fill_missing_outcome: bool = False) -> DataFrame:
     """Clean snapshot rows: one output row per input row, repeats kept.
 
     ``name`` loses every ``*``; ``sex`` and ``is_fixed`` are decoded from
@@ -37,7 +37,9 @@ def clean_outcomes(raw: DataFrame, strict_ts: bool = False) -> DataFrame:
         F.col("ts"),
         fo.date_key(F.col("ts")).alias("date_id"),
         fo.time_of_day(F.col("ts")).alias("time"),
-        fo.encode_outcome_type(F.col("outcome_type")).alias("outcome_type_id"),
+        fo.encode_outcome_type(
+            F.coalesce(F.col("outcome_type"), F.lit("N/A")) if fill_missing_outcome else F.col("outcome_type")
+        ).alias("outcome_type_id"),
         *extra,
     )
 

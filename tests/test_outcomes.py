@@ -124,3 +124,18 @@ def test_age_in_days(spark):
                                 ("NULL",), (None,), ("two years",)], "a string")
     got = [r.d for r in df.select(age_in_days(F.col("a")).alias("d")).collect()]
     assert got == [730, 365, 150, 21, 1, 0, None, None, None]
+
+
+def test_missing_outcome_fill_option(spark):
+    raw = golden_raw(spark)
+    default = {r.animal_id: r.outcome_type_id for r in ops.clean_outcomes(raw).where("animal_id = 'A4'").collect()}
+    filled = {r.animal_id: r.outcome_type_id
+              for r in ops.clean_outcomes(raw, fill_missing_outcome=True).where("animal_id = 'A4'").collect()}
+    assert default == {"A4": None} and filled == {"A4": 10}
+
+
+def test_strict_timestamps_raise(spark):
+    raw = golden_raw(spark).withColumn("datetime", F.lit("not a time"))
+    assert ops.clean_outcomes(raw).where("ts IS NOT NULL").count() == 0
+    with pytest.raises(Exception):
+        ops.clean_outcomes(raw, strict_ts=True).collect()
