@@ -50,10 +50,9 @@ def late_outcome_records(snapshots: DataFrame) -> DataFrame:
     (repeats collapse map-side), then one window per (animal_id, datetime)
     gathers the snapshot dates that event appears in.
     """
+    # One row per snapshot date; adaptive execution broadcasts it once its size is known.
     dates = snapshot_dates(snapshots)
-    rows = snapshots.select(*OUTCOME_COLUMNS, "snapshot_date").distinct().join(
-        F.broadcast(dates), "snapshot_date"
-    )
+    rows = snapshots.select(*OUTCOME_COLUMNS, "snapshot_date").distinct().join(dates, "snapshot_date")
     per_event = Window.partitionBy("animal_id", "datetime")
     marked = rows.withColumn("seen_on", F.collect_set("snapshot_date").over(per_event)).withColumn(
         "event_date", F.to_date(parse_event_ts(F.col("datetime")))
