@@ -4,8 +4,8 @@ A message value is UTF-8 JSON.  It is parsed once into a VARIANT; presence of
 keys and the JSON type of each leaf are read from the variant, which tells a
 missing key from an explicit ``null`` and a number from a numeric string.
 A parent that is null or not an object leaves its leaves absent, so leaf
-presence also covers the nested objects.  Valid messages are then cast to
-the message struct in one step.
+presence also covers the nested objects.  The typed fields are cast from the
+same leaves.
 
 The parse, the leaf lookups and the checks sit in separate projections; an
 expression used more than once is not copied into the next projection, so
@@ -47,7 +47,7 @@ CAR_RENTAL_ORDER = [
     "airport_city",
 ]
 
-# Rejection reasons, in the order the checks run.
+# Rejection reasons; a message gets the first that applies, in this order.
 REASONS = ["invalid_utf8", "invalid_json", "missing_key", "wrong_type"]
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
