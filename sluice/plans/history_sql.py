@@ -7,7 +7,7 @@ stating what the queries of :mod:`sluice.plans.history` and
 
 from sluice.functions.outcomes import NA_TOKENS
 from sluice.functions.time import RUN_DATE_ZONE
-from sluice.plans.outcomes_sql import _NA_COLUMNS, _quote
+from sluice.plans.outcomes_sql import _NA_COLUMNS, _quote, clean_rows_cte
 from sluice.schemas import OUTCOME_COLUMNS
 
 _COLS = ", ".join(OUTCOME_COLUMNS)
@@ -115,3 +115,36 @@ SELECT k.endpoint, k.run_started_at, k.run_date, k.requests, k.failed_requests,
   coalesce(d.distinct_records, 0) AS distinct_records, coalesce(p.last_page_full, false) AS last_page_full,
   k.superseded
 FROM ranked_runs k LEFT JOIN per_run p USING (endpoint, run_seq) LEFT JOIN distinct_records d USING (endpoint, run_seq)"""
+
+_NULL_SAFE = " AND ".join(f"p.{c} IS NOT DISTINCT FROM c.{c}" for c in OUTCOME_COLUMNS)
+
+FCT_OUTCOMES_INCREMENTAL_SQL = f"""WITH {ALL_SNAPSHOTS_CTE},
+dates AS (
+  SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+  FROM (SELECT DISTINCT snapshot_date FROM snaps)
+),
+counts AS (SELECT {_COLS}, snapshot_date, count(*) AS n FROM snaps GROUP BY ALL),
+added AS (
+  SELECT {", ".join(f"c.{x}" for x in OUTCOME_COLUMNS)}, c.snapshot_date, c.n - coalesce(p.n, 0) AS k
+  FROM counts c JOIN dates d ON c.snapshot_date = d.snapshot_date
+  LEFT JOIN counts p ON p.snapshot_date = d.prev_date AND {_NULL_SAFE}
+  WHERE c.n > coalesce(p.n, 0)
+),
+copies AS (SELECT {_COLS}, snapshot_date FROM added, range(k)),{clean_rows_cte("copies", ", snapshot_date")}
+SELECT animal_id, date_id, time, outcome_type_id, is_fixed, snapshot_date FROM clean"""
+
+DIM_ANIMALS_UPSERT_SQL = f"""WITH {ALL_SNAPSHOTS_CTE},{clean_rows_cte("snaps", ", snapshot_date")},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY animal_id, snapshot_date ORDER BY ts DESC NULLS LAST,
+      name ASC NULLS LAST, date_of_birth ASC NULLS LAST, sex ASC NULLS LAST, animal_type ASC NULLS LAST,
+      breed ASC NULLS LAST, color ASC NULLS LAST, outcome_type ASC NULLS LAST) AS rn,
+    max(ts) OVER (PARTITION BY animal_id, snapshot_date) AS last_ts
+  FROM clean WHERE animal_id IS NOT NULL
+),
+spans AS (
+  SELECT animal_id, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen
+  FROM ranked GROUP BY animal_id
+)
+SELECT r.animal_id, name, date_of_birth AS dob, sex, animal_type, breed, color, last_ts, first_seen, last_seen
+FROM ranked r JOIN spans s ON r.animal_id = s.animal_id AND r.snapshot_date = s.last_seen
+WHERE rn = 1"""

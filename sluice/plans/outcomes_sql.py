@@ -17,16 +17,14 @@ _TOKENS = ", ".join(_quote(t) for t in NA_TOKENS)
 _CODES = " ".join(f"WHEN {_quote(label)} THEN {code}" for label, code in OUTCOME_TYPE_CODES)
 _NA_COLUMNS = ",\n    ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in OUTCOME_COLUMNS)
 
-# Latest snapshot with NA tokens as NULL, then the cleaned rows.
-CLEAN_OUTCOMES_CTE = f"""
-snap AS (
-  SELECT
-    {_NA_COLUMNS}
-  FROM outcome_snapshots
-  WHERE snapshot_date = (SELECT max(snapshot_date) FROM outcome_snapshots)
-),
+def clean_rows_cte(source: str, extra: str = "") -> str:
+    """CTEs ``parsed`` and ``clean``: the cleaning rules applied to relation ``source``.
+
+    ``extra`` names further columns of ``source`` to carry along (", col").
+    """
+    return f"""
 parsed AS (
-  SELECT *, TRY_CAST(datetime AS TIMESTAMP) AS ts FROM snap
+  SELECT *, TRY_CAST(datetime AS TIMESTAMP) AS ts FROM {source}
 ),
 clean AS (
   SELECT animal_id, replace(name, '*', '') AS name, datetime, monthyear, date_of_birth, outcome_type,
@@ -40,10 +38,20 @@ clean AS (
     CAST(year(ts) * 10000 + month(ts) * 100 + day(ts) AS INTEGER) AS date_id,
     strftime(ts, '%H:%M:%S') || CASE WHEN microsecond(ts) % 1000000 <> 0
       THEN '.' || lpad(CAST(microsecond(ts) % 1000000 AS VARCHAR), 6, '0') ELSE '' END AS time,
-    CAST(CASE outcome_type {_CODES} END AS INTEGER) AS outcome_type_id
+    CAST(CASE outcome_type {_CODES} END AS INTEGER) AS outcome_type_id{extra}
   FROM parsed
 )"""
 
+
+# Latest snapshot with NA tokens as NULL, then the cleaned rows.
+CLEAN_OUTCOMES_CTE = f"""
+snap AS (
+  SELECT
+    {_NA_COLUMNS}
+  FROM outcome_snapshots
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM outcome_snapshots)
+),{clean_rows_cte("snap")}"""
+
 SNAPSHOT_READ_SQL = f"WITH {CLEAN_OUTCOMES_CTE} SELECT {', '.join(OUTCOME_COLUMNS)} FROM snap"
 
 OUTCOMES_CLEAN_SQL = f"WITH {CLEAN_OUTCOMES_CTE} SELECT * FROM clean"
