@@ -7,9 +7,9 @@ A parent that is null or not an object leaves its leaves absent, so leaf
 presence also covers the nested objects.  The typed fields are cast from the
 same leaves.
 
-The parse, the leaf lookups and the checks sit in separate projections; an
-expression used more than once is not copied into the next projection, so
-the parse runs once per message.  Valid rows come out of a generator
+The parse, the leaf lookups, the leaf types and the checks sit in separate
+projections; an expression used more than once is not copied into the next
+projection, so each runs once per message.  Valid rows come out of a generator
 (``inline`` of a filtered one-element array) rather than a filter, because
 predicate pushdown would copy the parse into the pushed-down condition.
 """
@@ -68,45 +68,66 @@ def _all(cs: list[Column]) -> Column:
     return out
 
 
-def _type_ok(leaf: Column, kind: str) -> Column:
-    """Whether a leaf (a VARIANT, NULL when absent) has the JSON type ``kind`` or is null."""
-    t = F.schema_of_variant(leaf)
+def _type(i: int) -> str:
+    return f"_type{i}"
+
+
+def _value(i: int) -> str:
+    return f"_value{i}"
+
+
+def _type_ok(i: int, kind: str) -> Column:
+    """Whether leaf ``i`` (present) has the JSON type ``kind`` or is null.
+
+    ``_type<i>`` is the leaf's variant type name ('STRING', 'BIGINT',
+    'DECIMAL(2,1)', 'VOID' for null, ...); ``_value<i>`` its typed value,
+    NULL when an integer does not fit the output type.
+    """
+    t = F.col(_type(i))
     if kind == "text":
         return t.isin("STRING", "VOID")
     if kind == "number":
         return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE", "VOID") | t.startswith("DECIMAL")
-    fits = F.try_variant_get(leaf, "$", _OUTPUT_TYPE[kind]).isNotNull()
-    return (t == "VOID") | (t.isin(*_INTEGER_TYPES) & fits)
+    return (t == "VOID") | (t.isin(*_INTEGER_TYPES) & F.col(_value(i)).isNotNull())
 
 
 def decode_messages(topic: DataFrame) -> DataFrame:
     """Add ``_checked``: struct of the reason (NULL when valid) and the flat fields.
 
-    Three projections: the parse, the sixteen leaf lookups, then the reason
-    and the typed fields read from the leaf columns.
+    Four projections: the parse; the sixteen leaf lookups; each leaf's type
+    name and typed value; then the reason and the output struct.  A leaf is
+    absent exactly when its type name is NULL.
     """
-    value = F.col("value")
-    text = value.cast("string")
-    parsed = topic.withColumn(_PARSED, F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    n = len(MESSAGE_FIELDS)
+    text = F.col("value").cast("string")
+    parsed = topic.select(
+        *topic.columns,
+        F.is_valid_utf8(text).alias("_utf8"),
+    ).select(
+        *topic.columns, "_utf8", F.when(F.col("_utf8"), F.try_parse_json(text)).alias(_PARSED),
+    )
     leaves = parsed.select(
-        *topic.columns, F.col(_PARSED),
+        *topic.columns, "_utf8", _PARSED,
         *[F.variant_get(F.col(_PARSED), p, "variant").alias(_leaf(i)) for i, (p, _, _) in enumerate(MESSAGE_FIELDS)],
     )
-    present = _all([F.col(_leaf(i)).isNotNull() for i in range(len(MESSAGE_FIELDS))])
-    typed_ok = _all([_type_ok(F.col(_leaf(i)), kind) for i, (_, kind, _) in enumerate(MESSAGE_FIELDS)])
+    typed = leaves.select(
+        *topic.columns, "_utf8", _PARSED,
+        *[F.schema_of_variant(F.col(_leaf(i))).alias(_type(i)) for i in range(n)],
+        *[F.try_variant_get(F.col(_leaf(i)), "$", _OUTPUT_TYPE[kind]).alias(_value(i))
+          for i, (_, kind, _) in enumerate(MESSAGE_FIELDS)],
+    )
+    present = _all([F.col(_type(i)).isNotNull() for i in range(n)])
+    types_ok = _all([_type_ok(i, kind) for i, (_, kind, _) in enumerate(MESSAGE_FIELDS)])
     reason = (
-        F.when(value.isNull(), F.lit("invalid_json"))
-        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
+        F.when(F.col("value").isNull(), F.lit("invalid_json"))
+        .when(~F.col("_utf8"), F.lit("invalid_utf8"))
         .when(F.col(_PARSED).isNull() | ~text.rlike(r"^[ \t\r\n]*\{"), F.lit("invalid_json"))
         .when(~present, F.lit("missing_key"))
-        .when(~typed_ok, F.lit("wrong_type"))
+        .when(~types_ok, F.lit("wrong_type"))
     )
-    typed = {
-        name: F.try_variant_get(F.col(_leaf(i)), "$", _OUTPUT_TYPE[kind])
-        for i, (_, kind, name) in enumerate(MESSAGE_FIELDS)
-    }
-    checked = F.struct(reason.alias("reason"), *[typed[c].alias(c) for c in CAR_RENTAL_ORDER])
-    return leaves.select(*topic.columns, checked.alias(CHECKED))
+    index = {name: i for i, (_, _, name) in enumerate(MESSAGE_FIELDS)}
+    checked = F.struct(reason.alias("reason"), *[F.col(_value(index[c])).alias(c) for c in CAR_RENTAL_ORDER])
+    return typed.select(*topic.columns, checked.alias(CHECKED))
 
 
 def reason_column() -> Column:
