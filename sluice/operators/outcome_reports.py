@@ -75,37 +75,38 @@ def consecutive_events(clean: DataFrame) -> DataFrame:
     event's animal_type is carried along (the smallest one seen for the
     triple, should repeats disagree).
 
-    Ordering happens within (animal, day) groups; the first event of a day
-    takes the last event of the animal's previous active day, found with a
-    window over one row per active day.  An animal with a very large share
-    of all events is thus spread over its days instead of sorted in one task.
+    Ordering happens within (animal, hour) buckets; the first event of a
+    bucket takes the last event of the animal's previous active bucket,
+    found with a window over one row per active bucket.  An animal with a
+    very large share of all events is thus spread over its hours instead of
+    sorted in one task.
     """
     events = (
         clean.where(F.col("animal_id").isNotNull() & F.col("ts").isNotNull())
         .groupBy("animal_id", "ts", "outcome_type")
         .agg(F.min("animal_type").alias("animal_type"))
-        .withColumn("day", F.to_date("ts"))
+        .withColumn("bucket", F.date_trunc("hour", "ts"))
     )
-    in_day = Window.partitionBy("animal_id", "day").orderBy(F.col("ts"), F.col("outcome_type").asc_nulls_first())
+    in_bucket = Window.partitionBy("animal_id", "bucket").orderBy(F.col("ts"), F.col("outcome_type").asc_nulls_first())
     ordered = events.select(
-        "animal_id", "day", "ts", "outcome_type", "animal_type",
-        F.lag("outcome_type").over(in_day).alias("prev_type"),
-        F.lag("ts").over(in_day).alias("prev_ts"),
-        (F.row_number().over(in_day) == 1).alias("first_of_day"),
+        "animal_id", "bucket", "ts", "outcome_type", "animal_type",
+        F.lag("outcome_type").over(in_bucket).alias("prev_type"),
+        F.lag("ts").over(in_bucket).alias("prev_ts"),
+        (F.row_number().over(in_bucket) == 1).alias("first_in_bucket"),
     )
-    last_of_day = events.groupBy("animal_id", "day").agg(
+    last_in_bucket = events.groupBy("animal_id", "bucket").agg(
         F.max_by(F.struct("ts", "outcome_type"),
                  F.struct("ts", F.col("outcome_type").isNotNull(), "outcome_type")).alias("last")
     )
-    by_day = Window.partitionBy("animal_id").orderBy("day")
-    day_before = last_of_day.select("animal_id", "day", F.lag("last").over(by_day).alias("before"))
-    firsts = ordered.where("first_of_day").join(day_before, ["animal_id", "day"]).where(
+    by_bucket = Window.partitionBy("animal_id").orderBy("bucket")
+    bucket_before = last_in_bucket.select("animal_id", "bucket", F.lag("last").over(by_bucket).alias("before"))
+    firsts = ordered.where("first_in_bucket").join(bucket_before, ["animal_id", "bucket"]).where(
         F.col("before").isNotNull()
     ).select(
         "animal_id", "ts", "outcome_type", "animal_type",
         F.col("before.outcome_type").alias("prev_type"), F.col("before.ts").alias("prev_ts"),
     )
-    rest = ordered.where(~F.col("first_of_day")).select(
+    rest = ordered.where(~F.col("first_in_bucket")).select(
         "animal_id", "ts", "outcome_type", "animal_type", "prev_type", "prev_ts"
     )
     return rest.unionByName(firsts)
