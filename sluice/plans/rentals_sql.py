@@ -26,7 +26,7 @@ def _leaf_ok(path: str, kind: str) -> str:
 _SQL_TYPE = {"text": "VARCHAR", "number": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT"}
 _PRESENT = " AND ".join(f"json_type(s, '{p}') IS NOT NULL" for p, _, _ in MESSAGE_FIELDS)
 _TYPES = " AND ".join(_leaf_ok(p, k) for p, k, _ in MESSAGE_FIELDS)
-_FIELDS = {name: f"CAST(json_extract_string(s, '{p}') AS {_SQL_TYPE[k]}) AS {name}" for p, k, name in MESSAGE_FIELDS}
+FLAT_FIELD_SQL = {name: f"CAST(json_extract_string(s, '{p}') AS {_SQL_TYPE[k]}) AS {name}" for p, k, name in MESSAGE_FIELDS}
 
 # Every message with its rejection reason (NULL when valid) and flat fields.
 CHECKED_MESSAGES_CTE = f"""
@@ -43,7 +43,7 @@ checked AS (
   FROM decoded
 ),
 car_rental_data AS (
-  SELECT {", ".join(_FIELDS[c] for c in CAR_RENTAL_ORDER)} FROM checked WHERE reason IS NULL
+  SELECT {", ".join(FLAT_FIELD_SQL[c] for c in CAR_RENTAL_ORDER)} FROM checked WHERE reason IS NULL
 )"""
 
 RENTAL_MESSAGE_CHECK_SQL = f"""WITH {CHECKED_MESSAGES_CTE}
@@ -51,12 +51,6 @@ SELECT "partition", "offset", CASE WHEN reason IS NULL THEN 'ok' ELSE 'bad' END
 
 RENTAL_CONSUME_SQL = f"WITH {CHECKED_MESSAGES_CTE} SELECT * FROM car_rental_data"
 
-RENTAL_CONSUME_RESUME_SQL = f"""WITH {CHECKED_MESSAGES_CTE},
-cuts AS (SELECT "partition", floor(count(*) / 2) AS cut FROM listing_topic GROUP BY "partition")
-SELECT {", ".join(_FIELDS[c] for c in CAR_RENTAL_ORDER)}
-FROM checked JOIN cuts USING ("partition") WHERE reason IS NULL AND "offset" >= cut"""
-
-
 def _top_k(keys: list[str], measures: str, k: int = 20) -> str:
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in keys)
     return f"""WITH {CHECKED_MESSAGES_CTE},
