@@ -7,14 +7,14 @@ stating what the queries of :mod:`sluice.plans.history` and
 
 from sluice.functions.outcomes import NA_TOKENS
 from sluice.functions.time import RUN_DATE_ZONE
-from sluice.plans.outcomes_sql import _NA_COLUMNS, _quote, clean_rows_cte
+from sluice.plans.outcomes_sql import NA_COLUMNS_SQL, quote_sql, clean_rows_cte
 from sluice.schemas import OUTCOME_COLUMNS
 
 _COLS = ", ".join(OUTCOME_COLUMNS)
-_TOKENS = ", ".join(_quote(t) for t in NA_TOKENS)
+_TOKENS = ", ".join(quote_sql(t) for t in NA_TOKENS)
 
 ALL_SNAPSHOTS_CTE = f"""
-snaps AS (SELECT {_NA_COLUMNS}, snapshot_date FROM outcome_snapshots)"""
+snaps AS (SELECT {NA_COLUMNS_SQL}, snapshot_date FROM outcome_snapshots)"""
 
 SNAPSHOT_CHANGES_SQL = f"""WITH {ALL_SNAPSHOTS_CTE},
 pick AS (SELECT DISTINCT snapshot_date FROM snaps ORDER BY snapshot_date DESC LIMIT 2),

@@ -14,7 +14,7 @@ _DEC = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 _INT = r"^\s*([+-]?[0-9]+)\s*$"
 
 
-def _parse(c: str) -> str:
+def lenient_parse_sql(c: str) -> str:
     q = f'"{c}"'
     if c in LISTING_DOUBLE_COLUMNS:
         return f"TRY_CAST(CASE WHEN regexp_matches({q}, '{_DEC}') THEN regexp_extract({q}, '{_DEC}', 1) END AS DOUBLE)"
@@ -24,7 +24,7 @@ def _parse(c: str) -> str:
 
 def _typed(c: str) -> str:
     if c in LISTING_NUMERIC_COLUMNS:
-        return f'{_parse(c)} AS "{c}"'
+        return f'{lenient_parse_sql(c)} AS "{c}"'
     return f'coalesce("{c}", \'\') AS "{c}"'
 
 
@@ -33,7 +33,7 @@ LISTING_CAST_LENIENT_SQL = "SELECT " + ", ".join(_typed(c) for c in LISTING_CSV_
 # The round trip returns exactly the lenient cast.
 LISTING_CSV_ROUNDTRIP_SQL = LISTING_CAST_LENIENT_SQL
 
-_BAD = ", ".join(f"CASE WHEN {_parse(c)} IS NULL THEN '{c}' END" for c in LISTING_NUMERIC_COLUMNS)
+_BAD = ", ".join(f"CASE WHEN {lenient_parse_sql(c)} IS NULL THEN '{c}' END" for c in LISTING_NUMERIC_COLUMNS)
 
 LISTING_QUARANTINE_SQL = f"""
 SELECT * FROM (
@@ -44,7 +44,7 @@ SELECT * FROM (
 
 _UNPIVOT = "\nUNION ALL ".join(
     f"""SELECT '{c}' AS column_name, "{c}" AS value,
-  {f'"{c}" IS NOT NULL AND "{c}" <> \'\' AND {_parse(c)} IS NULL' if c in LISTING_NUMERIC_COLUMNS else 'false'} AS bad
+  {f'"{c}" IS NOT NULL AND "{c}" <> \'\' AND {lenient_parse_sql(c)} IS NULL' if c in LISTING_NUMERIC_COLUMNS else 'false'} AS bad
 FROM listing_csv"""
     for c in LISTING_CSV_COLUMNS
 )
@@ -76,7 +76,7 @@ FROM listing_csv l JOIN cat c ON lower(l.city) = c.city_key
 WHERE l.state IS NULL OR NOT list_contains(c.expected_states, l.state)
 GROUP BY l.city, l.state, c.expected_states"""
 
-_LAT, _LON = _parse("latitude"), _parse("longitude")
+_LAT, _LON = lenient_parse_sql("latitude"), lenient_parse_sql("longitude")
 
 GEO_BOUNDS_CHECK_SQL = f"""
 WITH p AS (SELECT {_LAT} AS lat, {_LON} AS lon FROM listing_csv)

@@ -9,13 +9,13 @@ from sluice.functions.outcomes import AGE_PATTERN, AGE_UNIT_DAYS, NA_TOKENS, OUT
 from sluice.schemas import OUTCOME_COLUMNS
 
 
-def _quote(s: str) -> str:
+def quote_sql(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-_TOKENS = ", ".join(_quote(t) for t in NA_TOKENS)
-_CODES = " ".join(f"WHEN {_quote(label)} THEN {code}" for label, code in OUTCOME_TYPE_CODES)
-_NA_COLUMNS = ",\n    ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in OUTCOME_COLUMNS)
+_TOKENS = ", ".join(quote_sql(t) for t in NA_TOKENS)
+_CODES = " ".join(f"WHEN {quote_sql(label)} THEN {code}" for label, code in OUTCOME_TYPE_CODES)
+NA_COLUMNS_SQL = ",\n    ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in OUTCOME_COLUMNS)
 
 def clean_rows_cte(source: str, extra: str = "") -> str:
     """CTEs ``parsed`` and ``clean``: the cleaning rules applied to relation ``source``.
@@ -47,7 +47,7 @@ clean AS (
 CLEAN_OUTCOMES_CTE = f"""
 snap AS (
   SELECT
-    {_NA_COLUMNS}
+    {NA_COLUMNS_SQL}
   FROM outcome_snapshots
   WHERE snapshot_date = (SELECT max(snapshot_date) FROM outcome_snapshots)
 ),{clean_rows_cte("snap")}"""
@@ -77,7 +77,7 @@ FROM (SELECT CAST(ts AS DATE) AS d FROM clean)"""
 
 DIM_DATES_SQL = f"WITH {CLEAN_OUTCOMES_CTE} {_DIM_DATES_BODY}"
 
-_TYPE_ROWS = ", ".join(f"({_quote(label)}, {code})" for label, code in OUTCOME_TYPE_CODES)
+_TYPE_ROWS = ", ".join(f"({quote_sql(label)}, {code})" for label, code in OUTCOME_TYPE_CODES)
 
 DIM_OUTCOME_TYPES_SQL = f"""SELECT outcome_type, CAST(outcome_type_id AS INTEGER) AS outcome_type_id
 FROM (VALUES {_TYPE_ROWS}) AS t(outcome_type, outcome_type_id)"""

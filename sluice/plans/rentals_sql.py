@@ -8,7 +8,7 @@ the tests compare each query of :mod:`sluice.plans.rentals`,
 
 from sluice.functions.messages import CAR_RENTAL_ORDER, MESSAGE_FIELDS
 from sluice.operators.generator import MAJOR_CITIES
-from sluice.plans.listings_sql import _parse
+from sluice.plans.listings_sql import lenient_parse_sql
 from sluice.schemas import LISTING_CSV_COLUMNS, LISTING_NUMERIC_COLUMNS
 
 
@@ -164,11 +164,11 @@ WITH ranked AS (
 SELECT "partition" AS first_partition, "offset" AS first_offset, copies, partitions
 FROM ranked WHERE rn = 1 AND copies >= 2"""
 
-_ACCEPTED = " AND ".join(f"{_parse(c)} IS NOT NULL" for c in LISTING_NUMERIC_COLUMNS)
+_ACCEPTED = " AND ".join(f"{lenient_parse_sql(c)} IS NOT NULL" for c in LISTING_NUMERIC_COLUMNS)
 _LOWER = {"fuelType": "fueltype", "renterTripsTaken": "rentertripstaken", "reviewCount": "reviewcount",
           "Country": "country"}
 _INGEST_COLS = {
-    _LOWER.get(c, c): (f"{_parse(c)}" if c in LISTING_NUMERIC_COLUMNS else f"coalesce(\"{c}\", '')")
+    _LOWER.get(c, c): (f"{lenient_parse_sql(c)}" if c in LISTING_NUMERIC_COLUMNS else f"coalesce(\"{c}\", '')")
     for c in LISTING_CSV_COLUMNS
 }
 
@@ -182,13 +182,13 @@ def _t(c: str) -> str:
 
 
 RENTAL_PUBLISH_SQL = f"""
-SELECT {_t("fuelType")} AS "fuelType", {_parse("rating")} AS rating, {_parse("renterTripsTaken")} AS "renterTripsTaken",
-  {_parse("reviewCount")} AS "reviewCount",
+SELECT {_t("fuelType")} AS "fuelType", {lenient_parse_sql("rating")} AS rating, {lenient_parse_sql("renterTripsTaken")} AS "renterTripsTaken",
+  {lenient_parse_sql("reviewCount")} AS "reviewCount",
   struct_pack(city := {_t("city")}, country := {_t("Country")}, state := {_t("state")},
-    latitude := {_parse("latitude")}, longitude := {_parse("longitude")}) AS location,
-  struct_pack(owner_id := {_parse("owner_id")}) AS owner,
-  struct_pack(daily_rate := {_parse("daily_rate")}, make := {_t("make")}, model := {_t("model")},
-    type := {_t("type")}, year := {_parse("year")}) AS vehicle,
+    latitude := {lenient_parse_sql("latitude")}, longitude := {lenient_parse_sql("longitude")}) AS location,
+  struct_pack(owner_id := {lenient_parse_sql("owner_id")}) AS owner,
+  struct_pack(daily_rate := {lenient_parse_sql("daily_rate")}, make := {_t("make")}, model := {_t("model")},
+    type := {_t("type")}, year := {lenient_parse_sql("year")}) AS vehicle,
   {_t("airport_city")} AS airport_city
 FROM listing_csv WHERE {_ACCEPTED}"""
 
