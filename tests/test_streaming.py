@@ -121,3 +121,9 @@ def test_consecutive_events_across_days(spark):
     clean = spark.createDataFrame(rows, "animal_id string, ts timestamp_ntz, outcome_type string, animal_type string")
     got = sorted(((r.prev_type, r.outcome_type, r.prev_ts.day) for r in consecutive_events(clean).collect()), key=str)
     assert got == sorted([(None, "Transfer", 1), ("Transfer", "Adoption", 1)], key=str)
+
+
+def test_hourly_volume_rerun_adds_nothing(spark, sf_small, work):
+    first = streams.topic_hourly_volume(spark, sf_small, work_dir=f"{work}/hv")
+    again = streams.topic_hourly_volume(spark, sf_small, work_dir=f"{work}/hv")
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
