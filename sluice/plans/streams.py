@@ -1,6 +1,7 @@
 """Streaming jobs over the listing topic of a folder of tables.
 
-Each job reads ``listing_topic`` as a stream from the earliest message,
+Each job reads ``listing_topic`` (or a Kafka topic, given ``kafka_options``)
+as a stream from the earliest message,
 runs until the available log is processed, and returns the resulting table.
 Outputs and checkpoints go to ``work_dir`` (a fresh folder under the
 session's checkpoint folder by default), so each call starts from a fresh
@@ -19,53 +20,68 @@ from sluice.streaming.drain import drain_listing_topic
 TOPIC_FILE = "listing_topic.parquet"
 
 
-def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The listing topic as a stream, each micro-batch spread over the cluster's cores."""
+def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                 kafka_options: dict | None = None) -> DataFrame:
+    """The listing topic as a stream, each micro-batch spread over the cluster's cores.
+
+    With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe``, ...)
+    the topic is read from Kafka instead of the ``listing_topic`` table.
+    """
     return read_topic_stream(
         spark, root, file_glob=TOPIC_FILE, max_files_per_trigger=max_files_per_trigger,
-        min_partitions=spark.sparkContext.defaultParallelism,
+        kafka_options=kafka_options, min_partitions=spark.sparkContext.defaultParallelism,
     )
 
 
-def rental_consume(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def rental_consume(spark: SparkSession, root: str, work_dir: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
     """Drain the topic into car_rental_data; returns the rows this run appended."""
     base = work_dir or new_work_dir(spark, "rental-consume")
-    result = drain_listing_topic(
-        topic_stream(spark, root), f"{base}/car_rental_data", f"{base}/quarantine", f"{base}/checkpoint"
-    )
+    messages = topic_stream(spark, root, kafka_options=kafka_options)
+    result = drain_listing_topic(messages, f"{base}/car_rental_data", f"{base}/quarantine", f"{base}/checkpoint")
     return result.rows(spark)
 
 
-def stream_location_demand(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def stream_location_demand(spark: SparkSession, root: str, work_dir: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
     base = work_dir or new_work_dir(spark, "location-demand")
-    agg.run_update_aggregate(agg.location_demand_totals(topic_stream(spark, root)),
+    messages = topic_stream(spark, root, kafka_options=kafka_options)
+    agg.run_update_aggregate(agg.location_demand_totals(messages),
                              f"{base}/totals", f"{base}/checkpoint")
     return agg.read_latest(spark, f"{base}/totals", ["state", "city"], agg.LOCATION_DEMAND)
 
 
-def stream_customer_preferences(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def stream_customer_preferences(spark: SparkSession, root: str, work_dir: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
     base = work_dir or new_work_dir(spark, "customer-preferences")
-    agg.run_update_aggregate(agg.customer_preference_totals(topic_stream(spark, root)),
+    messages = topic_stream(spark, root, kafka_options=kafka_options)
+    agg.run_update_aggregate(agg.customer_preference_totals(messages),
                              f"{base}/totals", f"{base}/checkpoint")
     return agg.read_latest(spark, f"{base}/totals", ["type", "fueltype"], agg.CUSTOMER_PREFERENCES)
 
 
-def stream_reject_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, root: str, work_dir: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
     base = work_dir or new_work_dir(spark, "reject-counts")
-    agg.run_update_aggregate(agg.reject_totals(topic_stream(spark, root)),
+    messages = topic_stream(spark, root, kafka_options=kafka_options)
+    agg.run_update_aggregate(agg.reject_totals(messages),
                              f"{base}/totals", f"{base}/checkpoint")
     return agg.reject_counts(spark, f"{base}/totals")
 
 
-def topic_hourly_volume(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def topic_hourly_volume(spark: SparkSession, root: str, work_dir: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
     base = work_dir or new_work_dir(spark, "hourly-volume")
-    agg.run_hourly_volume(topic_stream(spark, root), f"{base}/partials", f"{base}/checkpoint")
+    messages = topic_stream(spark, root, kafka_options=kafka_options)
+    agg.run_hourly_volume(messages, f"{base}/partials", f"{base}/checkpoint")
     return agg.hourly_volume(spark, f"{base}/partials")
 
 
-def topic_archive(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def topic_archive(spark: SparkSession, root: str, work_dir: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
     """Land the raw topic partitioned by ingest date; returns the archived rows."""
     base = work_dir or new_work_dir(spark, "topic-archive")
-    agg.archive_topic(topic_stream(spark, root), f"{base}/archive", f"{base}/checkpoint")
+    messages = topic_stream(spark, root, kafka_options=kafka_options)
+    agg.archive_topic(messages, f"{base}/archive", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/archive").select("partition", "offset", "timestamp", "value", "ingest_date")
 
