@@ -135,14 +135,18 @@ def generate_listings(spark: SparkSession, n: int, city_states: DataFrame, make_
     def u(field: str) -> Column:
         return uniform(seed, field)
 
-    stem = F.element_at(F.array(*map(F.lit, NAME_STEMS)), (F.floor(u("stem") * len(NAME_STEMS)) + 1).cast("int"))
-    suffix = F.element_at(F.array(*map(F.lit, NAME_SUFFIXES)), (F.floor(u("suffix") * len(NAME_SUFFIXES)) + 1).cast("int"))
-    major = F.element_at(F.array(*map(F.lit, MAJOR_CITIES)), (F.floor(u("major") * len(MAJOR_CITIES)) + 1).cast("int"))
+    def pick(values: list, field: str) -> Column:
+        """A uniform pick from a fixed list."""
+        return F.element_at(F.array(*map(F.lit, values)), (F.floor(u(field) * len(values)) + 1).cast("int"))
+
+    stem = pick(NAME_STEMS, "stem")
+    suffix = pick(NAME_SUFFIXES, "suffix")
+    major = pick(MAJOR_CITIES, "major")
     city = F.when(u("city") < MAJOR_CITY_SHARE, major).otherwise(F.concat(stem, suffix))
     stored_type = weighted_choice(u("type"), TYPE_WEIGHTS)
     price_type = stored_type if consistent_type else weighted_choice(u("price_type"), TYPE_WEIGHTS)
     r = u("rating")
-    choice = F.element_at(F.array(*map(F.lit, RATING_CHOICES)), (F.floor(u("rating_pick") * len(RATING_CHOICES)) + 1).cast("int"))
+    choice = pick(RATING_CHOICES, "rating_pick")
     rating = (
         F.when(r < 0.5, F.round(F.lit(3.0) + F.lit(2.0) * u("rating_value"), 1))
         .when(r < 0.7, F.lit(4.4)).when(r < 0.9, F.lit(4.8)).otherwise(choice)

@@ -27,7 +27,8 @@ def added_rows(snapshots: DataFrame, dates: DataFrame) -> DataFrame:
     per_row = snapshots.groupBy(*OUTCOME_COLUMNS, "snapshot_date").agg(F.count(F.lit(1)).alias("n"))
     # ``dates`` lists the dates being processed: a short list built by the caller.
     as_new = per_row.join(F.broadcast(dates.select("snapshot_date")), "snapshot_date").select(
-        *OUTCOME_COLUMNS, F.col("snapshot_date").alias("target"), F.col("n").alias("b"), F.lit(0).cast("bigint").alias("a")
+        *OUTCOME_COLUMNS, F.col("snapshot_date").alias("target"),
+        F.col("n").alias("b"), F.lit(0).cast("bigint").alias("a")
     )
     follows = dates.where(F.col("prev_date").isNotNull()).select(
         F.col("prev_date").alias("snapshot_date"), F.col("snapshot_date").alias("target")
