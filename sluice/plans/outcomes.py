@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.operators import outcome_reports as reports
 from sluice.operators import outcomes as ops
 from sluice.session import new_work_dir, read_table
-from sluice.sinks.files import write_counted
+from sluice.sinks.files import CSV_WRITE_OPTIONS, write_counted
 from sluice.sources.snapshots import read_snapshot, resolve_run_date
 
 SNAPSHOTS = "outcome_snapshots"
@@ -67,12 +67,16 @@ def outcomes_by_month_type(spark: SparkSession, root: str, run_date=None) -> Dat
     )
 
 
-def build_star_schema(spark: SparkSession, snapshot: DataFrame, staging_dir: str) -> dict[str, int]:
-    """Clean one snapshot once and stage the four star tables as Parquet.
+def build_star_schema(spark: SparkSession, snapshot: DataFrame, staging_dir: str,
+                      staging_format: str = "parquet") -> dict[str, int]:
+    """Clean one snapshot once and stage the four star tables.
 
-    The cleaned rows are written first and the four tables are built from
-    that written copy, which cuts the lineage and avoids cleaning twice.
-    Returns the row count of each staged table.
+    The cleaned rows are written first (Parquet) and the four tables are
+    built from that written copy, which cuts the lineage and avoids cleaning
+    twice.  Tables are staged as Parquet, or as headed CSV for exchange with
+    other tools (``staging_format='csv'``; read back with
+    :func:`sluice.sources.csv.read_staged_csv`).  Returns the row count of
+    each staged table.
     """
     clean_path = f"{staging_dir}/outcomes_clean"
     write_counted(ops.clean_outcomes(snapshot), clean_path)
@@ -83,6 +87,11 @@ def build_star_schema(spark: SparkSession, snapshot: DataFrame, staging_dir: str
         "dim_dates": ops.dim_dates(clean),
         "dim_outcome_types": ops.dim_outcome_types(spark),
     }
+    if staging_format == "csv":
+        return {
+            name: write_counted(df, f"{staging_dir}/{name}", fmt="csv", options=CSV_WRITE_OPTIONS)
+            for name, df in tables.items()
+        }
     return {name: write_counted(df, f"{staging_dir}/{name}") for name, df in tables.items()}
 
 
@@ -91,7 +100,8 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, n_rows bigint")
 
 
-def star_schema(spark: SparkSession, root: str, run_date=None, staging_dir: str | None = None) -> DataFrame:
+def star_schema(spark: SparkSession, root: str, run_date=None, staging_dir: str | None = None,
+                staging_format: str = "parquet") -> DataFrame:
     """Stage fct_outcomes, dim_animals, dim_dates and dim_outcome_types for one day.
 
     The tables go to ``staging_dir/<run_date>/<table>`` (a fresh folder under
@@ -102,7 +112,7 @@ def star_schema(spark: SparkSession, root: str, run_date=None, staging_dir: str
     day = resolve_run_date(snaps, run_date)
     snapshot = read_snapshot(snaps, day, check=run_date is not None)
     base = staging_dir or new_work_dir(spark, "star-schema")
-    counts = build_star_schema(spark, snapshot, f"{base}/{day.isoformat()}")
+    counts = build_star_schema(spark, snapshot, f"{base}/{day.isoformat()}", staging_format)
     return counts_frame(spark, counts)
 
 
