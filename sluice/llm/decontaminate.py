@@ -81,9 +81,9 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_
 
 
 def attach_hits(docs: DataFrame, hits: DataFrame, how: str = "left") -> DataFrame:
-    """``docs`` joined with the result of :func:`find_hits` as struct column ``hit``."""
-    packed = hits.select(F.struct(*hits.columns).alias("hit"))
-    same = docs["doc_id"].eqNullSafe(F.col("hit.doc_id")) & (F.xxhash64(docs["text"]) == F.col("hit.text_hash"))
+    """``docs`` joined with the result of :func:`find_hits` as struct column ``benchmark_hit``."""
+    packed = hits.select(F.struct(*hits.columns).alias("benchmark_hit"))
+    same = docs["doc_id"].eqNullSafe(F.col("benchmark_hit.doc_id")) & (F.xxhash64(docs["text"]) == F.col("benchmark_hit.text_hash"))
     return docs.join(packed, same, how)
 
 
@@ -97,8 +97,8 @@ def cut_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     word = NOT_WORD[:-1].replace("[", "[^") + "+"
     pieces = F.regexp_extract_all("text", F.lit(f"(?s){NOT_WORD[:-1]}*{word}"), 0)
     tail = F.regexp_extract("text", f"(?s)({NOT_WORD[:-1]}*)$", 1)
-    outside = F.filter(pieces, lambda p, i: ~F.exists("hit.spans", lambda s: (s["start"] <= i) & (i < s["end"])))
-    cut = F.when(F.col("hit").isNull(), F.col("text")).otherwise(F.concat(F.array_join(outside, ""), tail))
+    outside = F.filter(pieces, lambda p, i: ~F.exists("benchmark_hit.spans", lambda s: (s["start"] <= i) & (i < s["end"])))
+    cut = F.when(F.col("benchmark_hit").isNull(), F.col("text")).otherwise(F.concat(F.array_join(outside, ""), tail))
     joined = attach_hits(docs, find_hits(docs, benchmark))
     return joined.select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns])
 

@@ -55,8 +55,8 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document lie inside test passages, and of which items."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     hits = decontaminate.find_hits(docs, read_table(spark, root, "benchmark"))
-    items = F.coalesce("hit.items", F.array().cast("array<string>"))
-    n_hit = F.coalesce("hit.n_hit", F.lit(0)).cast("long")
+    items = F.coalesce("benchmark_hit.items", F.array().cast("array<string>"))
+    n_hit = F.coalesce("benchmark_hit.n_hit", F.lit(0)).cast("long")
     return decontaminate.attach_hits(docs, hits).select(
         "doc_id",
         F.size(decontaminate.words("text")).cast("long").alias("n_words"),

@@ -87,6 +87,8 @@ def _in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     rest = F.struct(*[c for c in docs.columns if c not in ("text", "removed")])
     rows = docs.select(block(key).alias("block"), key.alias("doc_id"), "text", rest.alias("rest"))
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Results of Python functions are nullable throughout, so the columns passed along must be too.
+    rows = rows.withColumn("rest", F.col("rest").cast(rows.schema["rest"].dataType.simpleString()))
     return rows.repartition(width, "block").persist(StorageLevel.DISK_ONLY)
 
 

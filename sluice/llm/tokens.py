@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from sluice.llm.rolling import RollingHash
 
 #: Cached pieces per Python worker: words (a few dozen bytes each) and chunks (about a kilobyte each).
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 600_000
 MAX_CACHED_CHUNKS = 40_000
 #: A chunk ends where the hash of its last 16 bytes has eight zero bits: every 256 bytes on average.
 CHUNK_WINDOW, CHUNK_BITS = 16, 8
