@@ -100,15 +100,19 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     """
     n = len(MESSAGE_FIELDS)
     text = F.col("value").cast("string")
+    # The parser stops after the first value.  Inside an array that ends with the text's
+    # length, anything that follows the object moves or hides that last element.
+    closed = F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]"))
+    alone = F.try_variant_get(F.col(_PARSED), "$[1]", "int").eqNullSafe(F.length(text))
     parsed = topic.select(
         *topic.columns,
         F.is_valid_utf8(text).alias("_utf8"),
     ).select(
-        *topic.columns, "_utf8", F.when(F.col("_utf8"), F.try_parse_json(text)).alias(_PARSED),
+        *topic.columns, "_utf8", F.when(F.col("_utf8"), F.try_parse_json(closed)).alias(_PARSED),
     )
     leaves = parsed.select(
         *topic.columns, "_utf8", _PARSED,
-        *[F.variant_get(F.col(_PARSED), p, "variant").alias(_leaf(i)) for i, (p, _, _) in enumerate(MESSAGE_FIELDS)],
+        *[F.variant_get(F.col(_PARSED), f"$[0]{p[1:]}", "variant").alias(_leaf(i)) for i, (p, _, _) in enumerate(MESSAGE_FIELDS)],
     )
     typed = leaves.select(
         *topic.columns, "_utf8", _PARSED,
@@ -121,7 +125,7 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), F.lit("invalid_json"))
         .when(~F.col("_utf8"), F.lit("invalid_utf8"))
-        .when(F.col(_PARSED).isNull() | ~text.rlike(r"^[ \t\r\n]*\{"), F.lit("invalid_json"))
+        .when(F.col(_PARSED).isNull() | ~alone | ~text.rlike(r"^[ \t\r\n]*\{"), F.lit("invalid_json"))
         .when(~present, F.lit("missing_key"))
         .when(~types_ok, F.lit("wrong_type"))
     )

@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import bounded_broadcast
 from sluice.operators.listings import LATITUDE_RANGE, LONGITUDE_RANGE, city_states_by_name
 
 # Fuel types with their weights (normalised before drawing).
@@ -171,8 +170,8 @@ def generate_listings(spark: SparkSession, n: int, city_states: DataFrame, make_
     )
     # The catalogues are checked against a row bound; the state list is one row.
     joined = (
-        base.join(bounded_broadcast(makes), "make_idx", "left")
-        .join(bounded_broadcast(lookup), F.lower(F.col("city")) == F.col("city_key"), "left")
+        base.join(makes, "make_idx", "left")
+        .join(lookup, F.lower(F.col("city")) == F.col("city_key"), "left")
         .crossJoin(F.broadcast(states))
     )
     fallback = F.element_at("all_states", (F.floor(F.col("u_state") * F.size("all_states")) + 1).cast("int"))

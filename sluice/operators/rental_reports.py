@@ -60,7 +60,7 @@ def report_owner_popularity(rows: DataFrame, k: int = 20) -> DataFrame:
 def report_customer_preferences(rows: DataFrame) -> DataFrame:
     """Trips, trip share, mean rating and mean rate per (type, fueltype).
 
-    The share divides by the grand total, a one-row aggregate attached with a
+    The share (null when nobody took a trip) divides by the grand total, a one-row aggregate attached with a
     broadcast cross join.
     """
     groups = rows.groupBy("type", "fueltype").agg(
@@ -71,7 +71,7 @@ def report_customer_preferences(rows: DataFrame) -> DataFrame:
     total = groups.agg(F.sum("total_trips").alias("all_trips"))
     return groups.crossJoin(F.broadcast(total)).select(
         "type", "fueltype", "total_trips",
-        (F.col("total_trips") / F.col("all_trips")).cast("double").alias("trip_share"),
+        F.try_divide("total_trips", "all_trips").cast("double").alias("trip_share"),
         "mean_rating", "mean_rate",
     )
 
@@ -136,12 +136,11 @@ def fuel_mix_by_state(rows: DataFrame) -> DataFrame:
 
 
 def listing_density_grid(rows: DataFrame) -> DataFrame:
-    """Listings, mean daily rate and distinct owners per one-degree cell."""
-    located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return located.groupBy(
-        F.floor("latitude").cast("int").alias("cell_lat"),
-        F.floor("longitude").cast("int").alias("cell_lon"),
-    ).agg(
+    """Listings, mean daily rate and distinct owners per one-degree cell; places too large for a cell number have none."""
+    cells = rows.select(
+        "*", F.floor("latitude").try_cast("int").alias("cell_lat"), F.floor("longitude").try_cast("int").alias("cell_lon")
+    )
+    return cells.where("cell_lat is not null and cell_lon is not null").groupBy("cell_lat", "cell_lon").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("daily_rate").alias("mean_rate"),
         F.count_distinct("owner_id").alias("owners"),

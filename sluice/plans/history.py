@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from sluice.operators import incremental as inc
 from sluice.operators import snapshots as ops
@@ -81,7 +82,7 @@ def fct_outcomes_incremental(spark: SparkSession, root: str, work_dir: str | Non
             "snapshot_date").parquet(table)
         dates.select("snapshot_date").write.mode("append").parquet(ledger)
     if not path_exists(spark, table):
-        return spark.createDataFrame([], FCT_OUTCOMES.add("snapshot_date", "date"))
+        return spark.createDataFrame([], StructType([*FCT_OUTCOMES.fields, StructField("snapshot_date", DateType())]))
     return spark.read.parquet(table).select(*FCT_OUTCOMES.fieldNames(), "snapshot_date")
 
 

@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark reads."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory())
+
+
 def spread(df, min_partitions: int | None = None):
     """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan is narrower.
 
