@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from sluice.llm.tokens import decoder, encoder
 
+#: Documents encoded and handed back at a time.
+ROWS = 1000
+
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in column ``ids`` (array of int); null texts have none.
@@ -26,8 +29,10 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = encoder(tokenizer).encode(batch.column(1), reuse_chunks=True)
-            yield pa.RecordBatch.from_arrays([batch.column(0), as_int_lists(found)], ["row", "ids"])
+            for begin in range(0, len(batch), ROWS):
+                part = batch.slice(begin, ROWS)
+                found = encoder(tokenizer).encode(part.column(1), reuse_chunks=True)
+                yield pa.RecordBatch.from_arrays([part.column(0), as_int_lists(found)], ["row", "ids"])
 
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
     schema = packed.select("row").schema.add("ids", ArrayType(IntegerType()))
@@ -55,8 +60,8 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, len(batch), 2000):
-                part = batch.slice(begin, 2000)
+            for begin in range(0, len(batch), ROWS):
+                part = batch.slice(begin, ROWS)
                 ids = encoder(tokenizer).encode(part.column(1), reuse_chunks=True)
                 ends = ids.offsets.to_numpy()
                 data = memoryview(ids.values.to_numpy()).cast("B")

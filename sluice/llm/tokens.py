@@ -26,12 +26,12 @@ import pyarrow.compute as pc
 from sluice.llm.rolling import RollingHash
 
 #: Cached pieces per Python worker: words (a few dozen bytes each) and chunks (about a kilobyte each).
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_CHUNKS = 40_000
+MAX_CACHED_WORDS = 300_000
+MAX_CACHED_CHUNKS = 15_000
 #: A chunk ends where the hash of its last 16 bytes has eight zero bits: every 256 bytes on average.
 CHUNK_WINDOW, CHUNK_BITS = 16, 8
 #: Bytes encoded at a time; a longer single text is still encoded whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 #: How byte-level tokenizers split a text into words before merging.
