@@ -138,10 +138,10 @@ def reason_column() -> Column:
     return F.col(f"{CHECKED}.reason")
 
 
-def car_rental_rows(decoded: DataFrame) -> DataFrame:
-    """One flat car_rental_data row per valid decoded message."""
+def car_rental_rows(decoded: DataFrame, *keep: str) -> DataFrame:
+    """One flat car_rental_data row per valid decoded message, after the message columns in ``keep``."""
     valid = F.filter(F.array(F.col(CHECKED)), lambda s: s["reason"].isNull())
-    return decoded.select(F.inline(valid)).select(*CAR_RENTAL_ORDER)
+    return decoded.select(*keep, F.inline(valid)).select(*keep, *CAR_RENTAL_ORDER)
 
 
 def rejected_rows(decoded: DataFrame, *columns: str) -> DataFrame:

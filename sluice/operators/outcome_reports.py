@@ -247,3 +247,12 @@ def outcome_age_profile(clean: DataFrame) -> DataFrame:
         F.min("age_days").alias("min_age_days"),
         F.max("age_days").alias("max_age_days"),
     )
+
+
+AGE_UNIT_PATTERN = r"(?i)^\s*-?[0-9]+\s+(day|week|month|year)s?\s*$"
+
+
+def outcomes_by_age_group(clean: DataFrame) -> DataFrame:
+    """Outcomes per animal type and unit in which the age is given; other texts have no group."""
+    unit = F.nullif(F.lower(F.regexp_extract("age_upon_outcome", AGE_UNIT_PATTERN, 1)), F.lit(""))
+    return clean.groupBy("animal_type", F.concat(unit, F.lit("s")).alias("age_group")).agg(F.count(F.lit(1)).alias("outcomes"))

@@ -169,3 +169,41 @@ def rental_rate_by_city_tier(rows: DataFrame) -> DataFrame:
         F.avg("daily_rate").alias("mean_rate"),
         F.avg("rentertripstaken").alias("mean_trips"),
     )
+
+
+def price_position(rows: DataFrame) -> DataFrame:
+    """Each listing's daily rate against its market: listings of the same type in the same city.
+
+    Takes ``partition``, ``offset``, ``type``, ``city`` and ``daily_rate``; rows
+    without a rate are left out.  Cities are compared without case and outer
+    spaces.  Listings are counted per market and rate first, and those rates are
+    ordered within steps of one unit, so a city with a large part of all
+    listings never lands in one task.
+    """
+    # Lower-casing by character: these two letters would otherwise depend on their surroundings.
+    city = F.lower(F.translate(F.trim("city"), "\u0130\u03a3", "i\u03c3"))
+    rated = rows.where(F.col("daily_rate").isNotNull()).select(
+        "partition", "offset", F.struct("type", city.alias("city")).alias("market"), "daily_rate"
+    )
+    rates = rated.groupBy("market", "daily_rate").agg(F.count(F.lit(1)).alias("n")).withColumn("step", F.floor("daily_rate"))
+    earlier = (Window.unboundedPreceding, -1)
+    of_market, of_step = Window.partitionBy("market"), Window.partitionBy("market", "step")
+    steps = rates.groupBy("market", "step").agg(F.sum("n").alias("n")).select(
+        "market", "step",
+        F.coalesce(F.sum("n").over(of_market.orderBy("step").rowsBetween(*earlier)), F.lit(0)).alias("below"),
+        F.sum("n").over(of_market).alias("market_listings"),
+    )
+    inside = F.coalesce(F.sum("n").over(of_step.orderBy("daily_rate").rowsBetween(*earlier)), F.lit(0))
+    ranked = rates.withColumn("inside", inside).join(steps, ["market", "step"]).select(
+        "market", "daily_rate", "n", "market_listings", (F.col("below") + F.col("inside")).alias("cheaper")
+    )
+
+    def rate_at(place: Column) -> Column:
+        return F.max(F.when((F.col("cheaper") <= place) & (place < F.col("cheaper") + F.col("n")), F.col("daily_rate")))
+
+    middle = (rate_at(F.floor((F.col("market_listings") - 1) / 2)) + rate_at(F.floor(F.col("market_listings") / 2))) / 2
+    medians = ranked.groupBy("market").agg(middle.alias("market_median"))
+    return rated.join(ranked, ["market", "daily_rate"]).join(medians, "market").select(
+        "partition", "offset", "daily_rate", "market_listings", "market_median",
+        (F.col("cheaper") / F.col("market_listings")).alias("cheaper_share"),
+    )

@@ -82,3 +82,27 @@ def repeat_payloads(topic: DataFrame) -> DataFrame:
         F.col("first.offset").alias("first_offset"),
         "copies", "partitions",
     )
+
+
+def consumer_lag(topic: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per reader checkpoint and topic partition: unread messages and the oldest one's timestamp.
+
+    The commit with the highest ``commit_id`` counts.  Messages are first
+    combined per span between neighbouring committed offsets, so each is read
+    once however many readers there are, and a hot partition leaves few rows.
+    """
+    part = ["topic", "partition"]
+    committed = commits.groupBy("checkpoint", *part).agg(F.max_by("committed_offset", "commit_id").alias("committed_offset"))
+    bounds = committed.groupBy(*part).agg(F.collect_set("committed_offset").alias("bounds"))
+    passed = F.size(F.filter(F.coalesce("bounds", F.array().cast("array<bigint>")), lambda b: b <= F.col("offset")))
+    spans = topic.select(*part, "offset", "timestamp").join(bounds, part, "left").groupBy(*part, passed.alias("passed")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("first"), F.min("timestamp").alias("oldest")
+    )
+    # Every reader is paired with every partition: that is the result's own size.
+    readers = commits.select("checkpoint").distinct()
+    unread = F.col("committed_offset").isNull() | (F.col("first") >= F.col("committed_offset"))
+    return spans.crossJoin(readers).join(committed, ["checkpoint", *part], "left").groupBy("checkpoint", *part).agg(
+        F.max("committed_offset").alias("committed_offset"),
+        F.coalesce(F.sum(F.when(unread, F.col("n"))), F.lit(0)).alias("messages_behind"),
+        F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread_ts"),
+    )

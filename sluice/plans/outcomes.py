@@ -159,3 +159,7 @@ def animals_multi_dim_rows(spark: SparkSession, root: str, run_date=None) -> Dat
 
 def outcome_age_profile(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return reports.outcome_age_profile(outcomes_clean(spark, root, run_date))
+
+
+def outcomes_by_age_group(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    return reports.outcomes_by_age_group(outcomes_clean(spark, root, run_date))

@@ -196,3 +196,9 @@ aged AS (
 SELECT outcome_type, animal_type, count(*) AS events, count(age_days) AS aged_events,
   avg(age_days) AS mean_age_days, min(age_days) AS min_age_days, max(age_days) AS max_age_days
 FROM aged GROUP BY ALL"""
+
+OUTCOMES_BY_AGE_GROUP_SQL = f"""WITH {CLEAN_OUTCOMES_CTE}
+SELECT animal_type,
+  nullif(lower(regexp_extract(age_upon_outcome, '(?i)^\\s*-?[0-9]+\\s+(day|week|month|year)s?\\s*$', 1)), '') || 's' AS age_group,
+  count(*) AS outcomes
+FROM clean GROUP BY ALL"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.functions.messages import car_rental_rows, decode_messages
 from sluice.operators import rental_reports as reports
 from sluice.operators import topic as topic_ops
-from sluice.session import read_table, spread
+from sluice.session import new_work_dir, read_table, spread
 
 TOPIC_TABLE = "listing_topic"
 
@@ -85,3 +85,16 @@ def owner_state_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def rental_rate_by_city_tier(spark: SparkSession, root: str) -> DataFrame:
     return reports.rental_rate_by_city_tier(car_rental_data(spark, root))
+
+
+def topic_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Lag of every reader in ``topic_checkpoints`` on every partition of the topic."""
+    return topic_ops.consumer_lag(listing_topic(spark, root), read_table(spark, root, "topic_checkpoints"))
+
+
+def rental_price_position(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rate of each listing message against its market; the few columns needed are decoded once and stored."""
+    rows = car_rental_rows(decode_messages(spread(listing_topic(spark, root))), "partition", "offset")
+    path = new_work_dir(spark, "rates")
+    rows.select("partition", "offset", "type", "city", "daily_rate").write.parquet(path)
+    return reports.price_position(spark.read.parquet(path))

@@ -198,3 +198,16 @@ RENTAL_RATE_BY_CITY_TIER_SQL = f"""WITH {CHECKED_MESSAGES_CTE}
 SELECT type, CASE WHEN city IN ({_MAJORS}) THEN 'major' ELSE 'other' END AS city_tier,
   count(*) AS listings, avg(daily_rate) AS mean_rate, avg(rentertripstaken) AS mean_trips
 FROM car_rental_data GROUP BY ALL"""
+
+TOPIC_CONSUMER_LAG_SQL = """
+WITH committed AS (
+  SELECT checkpoint, topic, "partition", arg_max(committed_offset, commit_id) AS committed_offset
+  FROM topic_checkpoints GROUP BY ALL
+), pairs AS (
+  SELECT * FROM (SELECT DISTINCT checkpoint FROM topic_checkpoints), (SELECT DISTINCT topic, "partition" FROM listing_topic)
+), readers AS (SELECT * FROM pairs LEFT JOIN committed USING (checkpoint, topic, "partition"))
+SELECT r.checkpoint, r.topic, r."partition", r.committed_offset,
+  count(m."offset") AS messages_behind, min(m."timestamp") AS oldest_unread_ts
+FROM readers r LEFT JOIN listing_topic m ON m.topic = r.topic AND m."partition" = r."partition"
+  AND (r.committed_offset IS NULL OR m."offset" >= r.committed_offset)
+GROUP BY ALL"""

@@ -4,7 +4,8 @@ The API serves a JSON array of records per request, addressed by
 ``$limit``, ``$offset`` and ``$order`` query parameters.  Pages are planned
 up front (offsets 0, limit, 2 x limit, ... below ``max_offset``), so the
 executors fetch them in parallel; a page past the end of the feed is simply
-empty.  Each record is projected onto the eleven outcome columns (absent
+empty.  A full last page means that the feed may go on past ``max_offset`` and
+raises, so a result is never cut short silently.  Each record is projected onto the eleven outcome columns (absent
 keys give NULL, extra keys are dropped, values become text), with the page's
 ``request_offset``.  A response other than 200 is retried, then raises.
 
@@ -16,19 +17,15 @@ standard library; ``file://`` URLs read landed pages named
 from __future__ import annotations
 
 import json
-import logging
 import time
 import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from sluice.schemas import OUTCOME_COLUMNS
 
-log = logging.getLogger(__name__)
-
 SOURCE_NAME = "sluice_paged_rest"
 SCHEMA = ", ".join(f"{c} string" for c in OUTCOME_COLUMNS) + ", request_offset bigint"
 
@@ -86,6 +83,8 @@ class PagedRestReader(DataSourceReader):
                 time.sleep(2 ** attempt)
         if not isinstance(records, list):
             raise PageError(f"offset {partition.offset}: response is not a JSON array")
+        if partition.offset + self.limit >= self.max_offset and len(records) >= self.limit:
+            raise PageError(f"offset {partition.offset}: the last page is full; the feed may go on past max_offset")
         for rec in records:
             rec = rec if isinstance(rec, dict) else {}
             yield tuple(_text(rec.get(c)) for c in OUTCOME_COLUMNS) + (partition.offset,)
@@ -107,7 +106,7 @@ class PagedRestDataSource(DataSource):
 
 def read_paged_outcomes(spark: SparkSession, url: str, max_offset: int, limit: int = 50_000,
                         order: str | None = "animal_id") -> DataFrame:
-    """Every record of a paged feed below ``max_offset``, one task per page.
+    """Every record of a paged feed that ends below ``max_offset``, one task per page.
 
     Callers should give an ``order`` that is a total order of the feed;
     with ties a record can move across a page boundary between requests.
@@ -118,14 +117,3 @@ def read_paged_outcomes(spark: SparkSession, url: str, max_offset: int, limit: i
         opts["order"] = order
     return spark.read.format(SOURCE_NAME).options(**opts).load()
 
-
-def last_page_full(pages: DataFrame, limit: int) -> bool:
-    """Whether the last non-empty page was full, i.e. the bound may have cut the feed.
-
-    Counts rows per page of an extract read by :func:`read_paged_outcomes`.
-    """
-    last = pages.groupBy("request_offset").count().orderBy(F.desc("request_offset")).limit(1).collect()
-    full = bool(last) and last[0]["count"] == limit
-    if full:
-        log.warning("the offset bound stopped paging on a full page; records past it were not read")
-    return full

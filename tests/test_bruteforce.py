@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+import statistics
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.messages import car_rental_rows, decode_messages
-from sluice.plans import extract, history, listings, outcomes, rentals
+from sluice.plans import extract, history, ingest, listings, outcomes, rentals
+from sluice.plans.listings import listing_lines
 from sluice.session import read_table
+from sluice.sinks.files import write_csv
 
 from .oracle import duck
 
@@ -100,3 +105,24 @@ def test_fetch_once_keeps_every_key(spark, sf_mid, work):
     assert {"animal_id", "name", "outcome_subtype", "timestamp"} <= set(rows.columns)
     assert rows.columns[:-1] == sorted(rows.columns[:-1])
     assert rows.select("timestamp").distinct().count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_price_position_against_each_market_sorted(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    rows = car_rental_rows(decode_messages(rentals.listing_topic(spark, root)), "partition", "offset").where("daily_rate is not null").collect()
+    markets = defaultdict(list)
+    for r in rows:
+        markets[r.type, r.city and r.city.strip(" ").lower()].append(r.daily_rate)
+    want = []
+    for r in rows:
+        market = markets[r.type, r.city and r.city.strip(" ").lower()]
+        cheaper = sum(rate < r.daily_rate for rate in market)
+        want.append((r.partition, r.offset, r.daily_rate, len(market), statistics.median(market), cheaper / len(market)))
+    assert sorted(tuple(r) for r in rentals.rental_price_position(spark, root).collect()) == sorted(want)
+
+
+def test_publish_from_a_csv_file(spark, sf_small, work):
+    write_csv(listing_lines(spark, sf_small), f"{work}/csv")
+    published, want = ingest.rental_publish(spark, "", csv_path=f"{work}/csv"), ingest.rental_publish(spark, sf_small)
+    assert want.count() > 0 and published.exceptAll(want).isEmpty() and want.exceptAll(published).isEmpty()

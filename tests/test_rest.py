@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 
-from sluice.sources.rest import last_page_full, read_paged_outcomes
+import pytest
+
+from sluice.plans.extract import fetch_snapshot
+from sluice.sources.rest import read_paged_outcomes
 
 
 def land_feed(folder, n_records=7, limit=3):
@@ -32,11 +35,14 @@ def test_all_pages(spark, tmp_path):
     rows = {r.animal_id: r for r in df.collect()}
     assert len(rows) == 7 and rows["A1"].name is None and rows["A0"].name == "Pet0"
     assert "extra" not in df.columns
-    assert not last_page_full(df, 3)
 
 
-def test_bound_cuts_on_full_page(spark, tmp_path):
+def test_feed_longer_than_the_bound_fails_and_writes_nothing(spark, tmp_path):
     land_feed(tmp_path)
-    df = read_paged_outcomes(spark, f"file://{tmp_path}", max_offset=4, limit=3)
-    assert df.count() == 6
-    assert last_page_full(df, 3)
+    target = f"{tmp_path}/snapshots"
+    with pytest.raises(Exception, match="last page is full"):
+        fetch_snapshot(spark, [f"file://{tmp_path}"], "2026-12-31", target, max_offset=4, limit=3)
+    assert fetch_snapshot(spark, [f"file://{tmp_path}"] * 2, "2026-12-31", target, max_offset=9, limit=3) == 14
+    with pytest.raises(Exception, match="last page is full"):
+        fetch_snapshot(spark, [f"file://{tmp_path}"], "2026-12-31", target, max_offset=4, limit=3)
+    assert spark.read.parquet(target).where("snapshot_date = '2026-12-31'").count() == 14
