@@ -116,7 +116,7 @@ def generate_listings(spark: SparkSession, n: int, city_states: DataFrame, make_
     """``n`` synthetic listings with the listing CSV's columns, typed.
 
     ``consistent_type`` prices each listing by its stored type; by default
-    the price uses a separate type draw, as the original generator did.
+    the price uses a separate type draw.
     Raises when ``n`` exceeds the owner id range.
     """
     lo, hi = owner_id_range

@@ -207,3 +207,26 @@ def price_position(rows: DataFrame) -> DataFrame:
         "partition", "offset", "daily_rate", "market_listings", "market_median",
         (F.col("cheaper") / F.col("market_listings")).alias("cheaper_share"),
     )
+
+
+def fleet_suggestions(rows: DataFrame, k: int = 3) -> DataFrame:
+    """Per owner, the ``k`` models most in demand in the owner's states that the owner does not list.
+
+    Takes ``owner_id``, ``state``, ``make``, ``model`` and ``trips``, none of the first four NULL.
+    Owners active in the same states share one ranking of models.  An owner with m
+    models needs no more than its first k + m places, so the rows grow with the
+    listings, not with owners times models.
+    """
+    listed = rows.select("owner_id", "make", "model").distinct()
+    owners = rows.groupBy("owner_id").agg(F.array_sort(F.collect_set("state")).alias("states")).join(
+        listed.groupBy("owner_id").agg(F.count(F.lit(1)).alias("models")), "owner_id"
+    )
+    demand = rows.groupBy("state", "make", "model").agg(F.sum("trips").alias("demand"))
+    areas = owners.select("states").distinct().select("states", F.explode("states").alias("state"))
+    in_area = areas.join(demand, "state").groupBy("states", "make", "model").agg(F.sum("demand").alias("demand"))
+    best = [F.col("demand").desc(), "make", "model"]
+    places = in_area.withColumn("place", F.row_number().over(Window.partitionBy("states").orderBy(*best)).cast("bigint"))
+    wanted = owners.select("owner_id", "states", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("models") + k)).alias("place"))
+    missing = wanted.join(places, ["states", "place"]).join(listed, ["owner_id", "make", "model"], "left_anti")
+    ranked = missing.withColumn("rank", F.row_number().over(Window.partitionBy("owner_id").orderBy("place")).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("owner_id", "make", "model", "demand", "rank")

@@ -9,13 +9,18 @@ processes only new dates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sluice.operators import incremental as inc
 from sluice.operators import snapshots as ops
-from sluice.schemas import FCT_OUTCOMES
+from sluice.operators.outcome_reports import ATTRIBUTES, animal_current
+from sluice.operators.outcomes import clean_outcomes
+from sluice.operators.validity import add_date
+from sluice.schemas import FCT_OUTCOMES, OUTCOME_COLUMNS
 from sluice.session import new_work_dir, path_exists, read_table
 from sluice.sources.snapshots import read_all_snapshots
 
@@ -115,3 +120,60 @@ def dim_animals_upsert(spark: SparkSession, root: str, work_dir: str | None = No
     if current is None:
         raise ValueError("no outcome snapshots to merge")
     return current.select(*inc.ANIMAL_TABLE_COLUMNS)
+
+
+def _history(snaps: DataFrame, rows_of: Callable[[DataFrame], DataFrame], base: str) -> DataFrame:
+    """The history in ``base`` after adding each of the snapshots' dates that it lacks, in order.
+
+    A date's step is a folder of its own, with the rows that ended on that date and
+    those still open after it.  The step counts once the date is in the ledger, so a
+    stopped step is written again, and adding a date again changes nothing.
+    """
+    spark = snaps.sparkSession
+    ledger, steps = f"{base}/_added", f"{base}/steps"
+    known = _ledger(spark, ledger)
+    rows = rows_of(snaps)
+    schema = StructType([*rows.drop("snapshot_date").schema.fields, StructField("valid_from", DateType()), StructField("valid_to", DateType())])
+
+    def stored(day, state: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{steps}/{day}/state={state}")
+
+    for day in _dates(snaps):
+        if day in known:
+            continue
+        last = max(known, default=None)
+        if last is not None and day < last:
+            raise ValueError(f"the snapshot of {day} cannot be added: the history already goes to {last}")
+        before = stored(last, "open") if last else spark.createDataFrame([], schema)
+        today = rows_of(snaps.where(F.col("snapshot_date") == F.lit(day))).drop("snapshot_date")
+        step = add_date(before, today, day)
+        state = F.when(F.col("valid_to").isNull(), "open").otherwise("ended")
+        step.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{steps}/{day}")
+        spark.createDataFrame([(day,)], "snapshot_date date").write.mode("append").parquet(ledger)
+        known.add(day)
+    if not known:
+        return spark.createDataFrame([], schema)
+    ended = [p for p in (f"{steps}/{day}/state=ended" for day in sorted(known)) if path_exists(spark, p)]
+    held = stored(max(known), "open")
+    return held.unionByName(spark.read.schema(schema).parquet(*ended)) if ended else held
+
+
+def snapshot_history(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """All snapshots as one history: each distinct row with its copies and the dates it was valid.
+
+    Any day's snapshot can be rebuilt with :func:`sluice.operators.validity.snapshot_on`.
+    """
+    def rows_of(snaps: DataFrame) -> DataFrame:
+        return snaps.groupBy("snapshot_date", *OUTCOME_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+    return _history(_snapshots(spark, root), rows_of, work_dir or new_work_dir(spark, "snapshot-history"))
+
+
+def dim_animals_history(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Every version of each animal's attributes, with the snapshot dates it was valid."""
+    def rows_of(snaps: DataFrame) -> DataFrame:
+        current = animal_current(clean_outcomes(read_all_snapshots(snaps)), by=("snapshot_date",))
+        return current.select("snapshot_date", "animal_id", *ATTRIBUTES)
+
+    history = _history(_snapshots(spark, root), rows_of, work_dir or new_work_dir(spark, "animals-history"))
+    return history.withColumn("is_current", F.col("valid_to").isNull())

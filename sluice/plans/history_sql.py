@@ -148,3 +148,35 @@ spans AS (
 SELECT r.animal_id, name, date_of_birth AS dob, sex, animal_type, breed, color, last_ts, first_seen, last_seen
 FROM ranked r JOIN spans s ON r.animal_id = s.animal_id AND r.snapshot_date = s.last_seen
 WHERE rn = 1"""
+
+
+# Days numbered in order, each with the snapshot date that follows it.
+_DAYS_CTE = """
+days AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS i, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date
+  FROM (SELECT DISTINCT snapshot_date FROM outcome_snapshots)
+)"""
+_VALIDITY = "min(snapshot_date) AS valid_from, CASE WHEN bool_and(next_date IS NOT NULL) THEN max(next_date) END AS valid_to"
+
+SNAPSHOT_HISTORY_SQL = f"""WITH {_DAYS_CTE},
+counts AS (SELECT {_COLS}, snapshot_date, count(*) AS copies FROM outcome_snapshots GROUP BY ALL),
+series AS (
+  SELECT *, i - row_number() OVER (PARTITION BY {_COLS}, copies ORDER BY i) AS series FROM counts JOIN days USING (snapshot_date)
+)
+SELECT {_COLS}, copies, {_VALIDITY} FROM series GROUP BY {_COLS}, copies, series"""
+
+_ANIMAL = "animal_id, name, date_of_birth, sex, animal_type, breed, color"
+
+DIM_ANIMALS_HISTORY_SQL = f"""WITH {_DAYS_CTE},{ALL_SNAPSHOTS_CTE},{clean_rows_cte("snaps", ", snapshot_date")},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY animal_id, snapshot_date ORDER BY ts DESC NULLS LAST,
+      name ASC NULLS LAST, date_of_birth ASC NULLS LAST, sex ASC NULLS LAST, animal_type ASC NULLS LAST,
+      breed ASC NULLS LAST, color ASC NULLS LAST) AS rn
+  FROM clean WHERE animal_id IS NOT NULL
+),
+series AS (
+  SELECT *, i - row_number() OVER (PARTITION BY {_ANIMAL} ORDER BY i) AS series
+  FROM (SELECT * FROM ranked WHERE rn = 1) JOIN days USING (snapshot_date)
+)
+SELECT animal_id, name, date_of_birth AS dob, sex, animal_type, breed, color, {_VALIDITY}, valid_to IS NULL AS is_current
+FROM series GROUP BY {_ANIMAL}, series"""

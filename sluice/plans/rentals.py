@@ -9,11 +9,13 @@ below applies the same decoding the streaming drain uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.functions.messages import car_rental_rows, decode_messages
+from sluice.functions.messages import CAR_RENTAL_ORDER, car_rental_rows, decode_messages
 from sluice.operators import rental_reports as reports
 from sluice.operators import topic as topic_ops
-from sluice.session import new_work_dir, read_table, spread
+from sluice.operators import trips_model
+from sluice.session import new_work_dir, path_exists, read_table, spread, table_path
 
 TOPIC_TABLE = "listing_topic"
 
@@ -23,7 +25,9 @@ def listing_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def car_rental_data(spark: SparkSession, root: str) -> DataFrame:
-    """car_rental_data rows from every valid message of the topic."""
+    """car_rental_data as loaded under ``root``, or else its rows decoded from every valid message of the topic."""
+    if path_exists(spark, table_path(root, "car_rental_data")):
+        return read_table(spark, root, "car_rental_data").select(*CAR_RENTAL_ORDER)
     return car_rental_rows(decode_messages(spread(listing_topic(spark, root))))
 
 
@@ -98,3 +102,36 @@ def rental_price_position(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "rates")
     rows.select("partition", "offset", "type", "city", "daily_rate").write.parquet(path)
     return reports.price_position(spark.read.parquet(path))
+
+
+def owner_fleet_suggestions(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Models that each owner could add, by demand in the owner's states; trips are summed once and stored."""
+    keys = ["owner_id", "state", "make", "model"]
+    rows = car_rental_data(spark, root).groupBy(*keys).agg(F.coalesce(F.sum("rentertripstaken"), F.lit(0)).alias("trips"))
+    path = new_work_dir(spark, "owner-models")
+    rows.write.parquet(path)
+    return reports.fleet_suggestions(spark.read.parquet(path).dropna(subset=keys), k)
+
+
+def rental_trips_model(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Predicted trips of every fifth listing message, from a model that learned from the others.
+
+    Messages equal to a held-out one are not learned from.  The model is kept in
+    ``<work_dir>/model`` and each attribute's influence in ``<work_dir>/influence``.
+    """
+    base = work_dir or new_work_dir(spark, "trips-model")
+    digested = spread(listing_topic(spark, root)).withColumn("digest", F.sha2("value", 256))
+    rows = car_rental_rows(decode_messages(digested), "partition", "offset", "digest")
+    rows.where(F.col(trips_model.TARGET).isNotNull()).write.mode("overwrite").parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    held_out = rows.where(F.col("offset") % 5 == 0)
+    learned = rows.where(F.col("offset") % 5 != 0).join(held_out.select("digest").distinct(), "digest", "left_anti")
+    if learned.isEmpty():
+        predicted = held_out.withColumn("predicted_trips", F.lit(0.0))
+    else:
+        model = trips_model.fit_trips(learned)
+        model.write().overwrite().save(f"{base}/model")
+        shares = spark.createDataFrame(list(trips_model.influence(model).items()), "attribute string, share double")
+        shares.write.mode("overwrite").parquet(f"{base}/influence")
+        predicted = trips_model.predict_trips(model, held_out)
+    return predicted.select("partition", "offset", F.col(trips_model.TARGET).alias("trips"), "predicted_trips")

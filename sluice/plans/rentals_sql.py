@@ -211,3 +211,16 @@ SELECT r.checkpoint, r.topic, r."partition", r.committed_offset,
 FROM readers r LEFT JOIN listing_topic m ON m.topic = r.topic AND m."partition" = r."partition"
   AND (r.committed_offset IS NULL OR m."offset" >= r.committed_offset)
 GROUP BY ALL"""
+
+OWNER_FLEET_SUGGESTIONS_SQL = f"""WITH {CHECKED_MESSAGES_CTE},
+rows AS (SELECT * FROM car_rental_data WHERE owner_id IS NOT NULL AND state IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL),
+demand AS (SELECT state, make, model, sum(coalesce(rentertripstaken, 0)) AS demand FROM rows GROUP BY ALL),
+wanted AS (
+  SELECT o.owner_id, d.make, d.model, CAST(sum(d.demand) AS BIGINT) AS demand
+  FROM (SELECT DISTINCT owner_id, state FROM rows) o JOIN demand d USING (state) GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY owner_id ORDER BY demand DESC, make, model) AS INTEGER) AS rank
+  FROM wanted ANTI JOIN rows USING (owner_id, make, model)
+)
+SELECT * FROM ranked WHERE rank <= 3"""

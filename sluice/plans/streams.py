@@ -13,12 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.functions.messages import CAR_RENTAL_ORDER
+from sluice.operators.repair import repair_messages
+from sluice.schemas import QUARANTINE
 from sluice.session import is_folder, new_work_dir
+from sluice.sinks.batches import read_batches, write_batch
 from sluice.sources.topic import read_topic_stream
 from sluice.streaming import aggregates as agg
 from sluice.streaming.drain import drain_listing_topic
 
 TOPIC_FILE = "listing_topic.parquet"
+#: Repaired messages are a batch of their own in the rental table, before those of the stream.
+REPAIRED_BATCH = -1
 
 
 def topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
@@ -50,6 +56,21 @@ def rental_consume(spark: SparkSession, root: str, work_dir: str | None = None,
     return result.rows(spark)
 
 
+def rental_quarantine_replay(spark: SparkSession, root: str, work_dir: str | None = None, **source) -> DataFrame:
+    """Drain the topic, then repair what can be repaired of its quarantine; returns each bad message with its outcome.
+
+    Repaired rows join ``<work_dir>/car_rental_data`` as one batch that every run replaces, so
+    running again adds nothing; ``<work_dir>/still_bad`` lists the messages that stay in quarantine.
+    """
+    base = work_dir or new_work_dir(spark, "quarantine-replay")
+    rental_consume(spark, root, base, **source)
+    repair_messages(read_batches(spark, f"{base}/quarantine", QUARANTINE)).write.mode("overwrite").parquet(f"{base}/replay")
+    judged = spark.read.parquet(f"{base}/replay")
+    write_batch(judged.where("repaired").select(*CAR_RENTAL_ORDER), f"{base}/car_rental_data", REPAIRED_BATCH)
+    judged.where("not repaired").select("partition", "offset", "reason").write.mode("overwrite").parquet(f"{base}/still_bad")
+    return judged
+
+
 def stream_location_demand(spark: SparkSession, root: str, work_dir: str | None = None, **source) -> DataFrame:
     base = work_dir or new_work_dir(spark, "location-demand")
     messages = topic_stream(spark, root, **source)
