@@ -46,7 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of every document, for training."""
-    return bpe.encode(docs.select("doc_id", "text"), tokenizer_path()).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    ids = bpe.encode(docs.select("doc_id", "text"), tokenizer_path(), keep_text=False)
+    return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

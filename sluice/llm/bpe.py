@@ -21,11 +21,13 @@ from sluice.llm.tokens import decoder, encoder
 ROWS = 1000
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", keep_text: bool = True) -> DataFrame:
     """``docs`` with the token ids of ``text`` in column ``ids`` (array of int); null texts have none.
 
-    Special tokens written in a text are read as such; no token is added.
+    Special tokens written in a text are read as such; no token is added.  Without
+    ``keep_text`` the texts are left out, and never travel back from the Python workers.
     """
+    columns = [c for c in docs.columns if keep_text or c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -34,9 +36,9 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
                 found = encoder(tokenizer).encode(part.column(1), reuse_chunks=True)
                 yield pa.RecordBatch.from_arrays([part.column(0), as_int_lists(found)], ["row", "ids"])
 
-    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
+    packed = docs.select(F.struct(*columns).alias("row"), F.col(text).alias("text"))
     schema = packed.select("row").schema.add("ids", ArrayType(IntegerType()))
-    return packed.mapInArrow(run, schema).select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != ids], F.col("ids").alias(ids))
+    return packed.mapInArrow(run, schema).select(*[F.col("row").getField(c).alias(c) for c in columns if c != ids], F.col("ids").alias(ids))
 
 
 def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
