@@ -1,19 +1,20 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  A few pages per host are parsed into trees and
-aligned by simple tree matching: nodes whose text is the same everywhere belong to the
-template, nodes whose text varies are slots.  The wrapper of a host names the element that
-holds most of the varying text, and the constant texts inside it.  Every page is then read
-once, in order, with its host's wrapper.  What menus, headers, footers, adverts, forms and
-comments are by their element or class is left out everywhere, wrapper or not.
+Pages of one host share templates.  The text blocks of all pages are counted by host, layout
+and place: the elements around a block, its text, and which of its repeats on the page it
+is.  Blocks that nearly all pages of a layout have belong to the template; the others are
+slots, and their text is the page's content.  Every page is then read once, in order, with
+its host's wrapper.  What menus, headers, footers, adverts, forms and comments are by their
+element or class is left out everywhere, wrapper or not.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from sluice.llm.storage import stored
 
-#: Pages per host that a wrapper is learned from, and the longest of them in bytes; all pages are extracted whole.
-SAMPLE_PAGES, SAMPLE_BYTES = 6, 50_000
-#: Constant texts count as template only when this many pages agree.
-MIN_AGREEING = 4
+#: A block is template when this many different pages, and this share of all of a layout, have it.
+MIN_AGREEING, AGREEING_SHARE = 4, 0.9
+#: Stands for all layouts of a host, and for a page as a whole among its places.
+_ALL = 0
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -38,6 +39,7 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav footer aside form button dialog menu head audio video canvas fieldset".split())
 _CONTENT = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+_CONTAINERS = frozenset("html body div section article main".split())
 _MARKED = re.compile(
     r"(?:^|[^a-z])(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent"
     r"|notices?|alert|popup|modal|newsletter|subscri\w+|share|sharing|social|related|comments?|respond|replies|disqus|login|search|pagination|copyright|complementary|contentinfo)(?![a-z])",
@@ -47,15 +49,6 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
-@dataclass
-class Node:
-    """An element with its own text (inline elements included) and its block children."""
-
-    label: str
-    text: str = ""
-    children: list[Node] = field(default_factory=list)
-
-
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's text blocks in order, each with the labels of the elements around it; boilerplate is left out.
 
@@ -112,97 +105,48 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
-def tree(html: str) -> Node:
-    """The page's text blocks as a tree of the elements around them."""
-    root, open_nodes = Node(""), [Node("")]
-    open_nodes[0] = root
-    path: tuple[str, ...] = ()
-    for labels, text in blocks(html):
-        same = 0
-        while same < min(len(path), len(labels) - 1) and path[same] == labels[same]:
-            same += 1
-        del open_nodes[same + 1 :]
-        for label in labels[same:]:
-            node = Node(label)
-            open_nodes[-1].children.append(node)
-            open_nodes.append(node)
-        open_nodes[-1].text = text if labels else f"{root.text} {text}".strip()
-        path = labels
-    return root
-
-
-def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of nodes of the largest top-down match of two trees (simple tree matching)."""
-    return _match(a, b)[1] if a.label == b.label else []
-
-
-def _match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    rows, columns = len(a.children), len(b.children)
-    size = [[0] * (columns + 1) for _ in range(rows + 1)]
-    pairs: dict[tuple[int, int], tuple[int, list[tuple[Node, Node]]]] = {}
-    for i, x in enumerate(a.children, 1):
-        for j, y in enumerate(b.children, 1):
-            if x.label == y.label:
-                pairs[i, j] = _match(x, y)
-            size[i][j] = max(size[i - 1][j], size[i][j - 1], size[i - 1][j - 1] + pairs.get((i, j), (0, []))[0])
-    found, i, j = [(a, b)], rows, columns
-    while i and j:
-        if (i, j) in pairs and size[i][j] == size[i - 1][j - 1] + pairs[i, j][0]:
-            found += pairs[i, j][1]
-            i, j = i - 1, j - 1
-        elif size[i][j] == size[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + size[rows][columns], found
-
-
-def induce(pages: list[str]) -> str:
-    """The wrapper of pages of one host, as JSON: path of the content element, and constant texts inside it.
-
-    One page alone has no wrapper (an empty path): nothing can be told to vary.
+def outline(found: list[tuple[tuple[str, ...], str]]) -> tuple[int, list[int]]:
+    """The layout of a page with these blocks, and the place of each block, as hashes.
+
+    Pages have one layout when the innermost container with most of their text has the same
+    labels around it; numbers in classes and ids do not count.
     """
-    trees = [tree(html) for html in pages]
-    if len(trees) < 2:
-        return json.dumps({"content": [], "constant": []})
-    same: Counter[int] = Counter()
-    for other in trees[1:]:
-        same.update(id(a) for a, b in align(trees[0], other) if a.text and a.text == b.text)
-    varying: Counter[tuple[str, ...]] = Counter()
-    constant: dict[tuple[str, ...], list[str]] = defaultdict(list)
-
-    def walk(node: Node, path: tuple[str, ...]) -> None:
-        if node.text and same[id(node)] == len(trees) - 1:
-            constant[path].append(node.text)
-        elif node.text:
-            for depth in range(len(path) + 1):
-                varying[path[:depth]] += len(node.text)
-        for child in node.children:
-            walk(child, (*path, child.label))
-
-    walk(trees[0], ())
-    # The deepest element that still holds nearly all varying text; single paragraphs never do on their own.
-    share = 0.9 * varying[()]
-    content = max((p for p in varying if varying[p] >= share and (not p or p[-1].partition(".")[0] not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"))), key=len, default=())
-    agreed = len(trees) >= MIN_AGREEING and not any(p.partition(".")[0] in ("article", "main") for p in content)
-    texts = [t for p, found in constant.items() if agreed and p[: len(content)] == content for t in found]
-    return json.dumps({"content": list(content), "constant": texts})
-
-
-def main_text(html: str, wrapper: dict | None) -> str:
-    """The blocks of the content element, joined by empty lines.
-
-    Without a wrapper, or on a page that lacks its element, the content is what the page
-    marks as article or main, else its whole body.
+    sizes: Counter[tuple[str, ...]] = Counter()
+    for path, text in found:
+        sizes[path] += len(text)
+    held: Counter[tuple[str, ...]] = Counter()
+    for path, size in sizes.items():
+        for depth, label in enumerate(path, 1):
+            if label.partition(".")[0] in _CONTAINERS:
+                held[path[:depth]] += size
+    most = max((p for p, size in held.items() if 2 * size > sizes.total()), key=len, default=())
+    tags = {path: "/".join(label.partition(".")[0] for label in path) for path in sizes}
+    seen: Counter[str] = Counter()
+    places = []
+    for path, text in found:
+        block = f"{tags[path]}\n{text}"
+        seen[block] += 1
+        places.append(_hash(f"{seen[block]}\n{block}"))
+    return _hash(re.sub(r"\d+", "0", "/".join(most))), places
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(html: str, wrapper: dict[str, list[int]] | None) -> str:
+    """The blocks that are not template, joined by empty lines.
+
+    Where too few pages have the page's layout to tell, the content is what the page marks
+    as article or main, else its whole body.
     """
     found = blocks(html)
-    content = tuple(wrapper["content"]) if wrapper else ()
-    inside = [(p, t) for p, t in found if content and p[: len(content)] == content]
-    if not inside:
-        for tag in ("article", "main"):
-            inside = inside or [(p, t) for p, t in found if any(label.partition(".")[0] == tag for label in p)]
-    constant = set(wrapper["constant"]) if wrapper else set()
-    return "\n\n".join(t for _, t in inside or found if t not in constant)
+    layout, places = outline(found)
+    wrapper = wrapper or {}
+    template = {*wrapper.get(str(_ALL), ()), *wrapper.get(str(layout), ())}
+    marked = [any(label.partition(".")[0] in ("article", "main") for label in path) for path, _ in found]
+    everything = not any(marked)
+    return "\n\n".join(t for (_, t), place, inside in zip(found, places, marked) if (everything or inside) and (inside or place not in template))
 
 
 def host(url: Column | str) -> Column:
@@ -210,21 +154,36 @@ def host(url: Column | str) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every row of ``pages`` (``url``, ``html``); a null page has an empty text.
+def learn_wrappers(pages: DataFrame) -> DataFrame:
+    """``host`` and ``wrapper`` from all ``pages`` (``host``, ``url``, ``html``): the places of the template by layout, as JSON.
 
-    Wrappers are learned from up to ``SAMPLE_PAGES`` different pages per host, picked by hash
-    and combined before the shuffle, so a host with most pages is no burden.
+    Copies of a page, and pages with one URL, count once: they agree in their content too.
     """
-    rows = pages.select("page_id", "url", "html", host("url").alias("host"))
-    mark = F.xxhash64("html")
-    usable = rows.filter(F.col("host").isNotNull() & F.octet_length("html").between(1, SAMPLE_BYTES))
-    sample = usable.groupBy("host", F.pmod(mark, F.lit(SAMPLE_PAGES)).alias("part")).agg(F.min_by("html", mark).alias("html"))
 
-    def learn(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": frame["host"].iloc[:1], "wrapper": [induce(sorted(frame["html"]))]})
+    def outlines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [outline(blocks(html)) for html in frame["html"]]
+            yield pd.DataFrame({"host": frame["host"], "url": frame["url"], "layout": [n for n, _ in found], "places": [p for _, p in found]})
+
+    usable = pages.filter(F.col("host").isNotNull() & (F.octet_length("html") > 0))
+    outlined = usable.select("host", F.xxhash64(F.substring_index("url", "#", 1)).alias("url"), "html").mapInPandas(
+        outlines, "host string, url long, layout long, places array<long>"
+    )
+    different = outlined.groupBy("host", "url").agg(F.min(F.struct("layout", "places")).alias("page")).select("host", "page.*").distinct()
+    whole = F.lit(_ALL).cast("long")
+    each = different.select("host", F.explode(F.array("layout", whole)).alias("layout"), F.concat(F.array(whole), "places").alias("places"))
+    counted = each.select("host", "layout", F.explode("places").alias("place")).groupBy("host", "layout", "place").agg(F.count("*").alias("n"))
+    common = stored(counted.filter(F.col("n") >= MIN_AGREEING), "common-blocks")
+    totals = common.filter(F.col("place") == _ALL).select("host", "layout", F.col("n").alias("total"))
+    template = common.join(totals, ["host", "layout"]).filter(F.col("n") >= AGREEING_SHARE * F.col("total"))
+    layouts = template.groupBy("host", "layout").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    return layouts.groupBy("host").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col("layout").cast("string"), "places")))).alias("wrapper"))
+
 
-    wrappers = stored(sample.select("host", "html").groupBy("host").applyInPandas(learn, "host string, wrapper string"), "wrappers")
+def extract_text(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and main ``text`` of every row of ``pages`` (``url``, ``html``); a null page has an empty text."""
+    rows = pages.select("page_id", "url", "html", host("url").alias("host"))
+    wrappers = stored(learn_wrappers(rows), "wrappers")
 
     @F.pandas_udf("string")
     def text(html: pd.Series, wrapper: pd.Series) -> pd.Series:

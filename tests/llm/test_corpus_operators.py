@@ -242,6 +242,20 @@ def test_page_text(spark):
     assert (found[90], found[91], found[92], found[None]) == ("A <b> c", "plain < text", "", "")
 
 
+def _page_texts(spark, pages):
+    """Texts of made-up pages of one host."""
+    rows = spark.createDataFrame([(i, f"http://h.example/{i}", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in wrappers.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_page_text_of_every_layout(spark):
+    long = "many words " * 6000
+    posts = [f"<body><div class=post><p>Our shop is open</p><p>Post {i} {long}</p></div>" for i in range(5)]
+    lists = [f"<body><div class=listing><p>All offers</p><p>Offer {i}</p></div>" for i in range(20)]
+    found = _page_texts(spark, posts + lists)
+    assert found == [f"Post {i} {long}".strip() for i in range(5)] + [f"Offer {i}" for i in range(20)]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, sf_mid).collect()}
