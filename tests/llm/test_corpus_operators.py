@@ -256,6 +256,14 @@ def test_page_text_of_every_layout(spark):
     assert found == [f"Post {i} {long}".strip() for i in range(5)] + [f"Offer {i}" for i in range(20)]
 
 
+def test_page_text_keeps_headlines(spark):
+    pages = [f"<body><article><h1>Head {i}</h1><div class=body><p>{f'text {i} ' * 50}</p></div></article>" for i in range(8)]
+    pages[0] = f"<body><article><h1>Head 0</h1><blockquote><p>{'quote ' * 90}</p></blockquote><p>End 0</p></article>"
+    pages += [f"<body><div class=title><h1>Head {i}</h1></div><article><p>{f'text {i} ' * 50}</p></article>" for i in range(8, 16)]
+    found = _page_texts(spark, pages)
+    assert all(text.startswith(f"Head {i}\n\n") for i, text in enumerate(found)) and found[0].endswith("quote\n\nEnd 0")
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, sf_mid).collect()}
