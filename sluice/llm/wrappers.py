@@ -146,7 +146,7 @@ def main_text(html: str, wrapper: dict[str, list[int]] | None) -> str:
     template = {*wrapper.get(str(_ALL), ()), *wrapper.get(str(layout), ())}
     marked = [any(label.partition(".")[0] in ("article", "main") for label in path) for path, _ in found]
     everything = str(layout) in wrapper or not any(marked)
-    return "\n\n".join(t for (_, t), place, inside in zip(found, places, marked) if (everything or inside) and (inside or place not in template))
+    return "\n\n".join(t for (_, t), place, inside in zip(found, places, marked) if (everything or inside) and place not in template)
 
 
 def host(url: Column | str) -> Column:

@@ -264,6 +264,14 @@ def test_page_text_keeps_headlines(spark):
     assert all(text.startswith(f"Head {i}\n\n") for i, text in enumerate(found)) and found[0].endswith("quote\n\nEnd 0")
 
 
+def test_page_text_without_template_inside_article(spark):
+    pages = [f"<body><article><h1>Head {i}</h1>{f'<p>text {i}</p>' * (i + 1)}<p>Call us today</p></article>" for i in range(6)]
+    pages[2] = pages[2].replace("<h1>", "<blockquote>Call us today</blockquote><h1>")
+    found = _page_texts(spark, pages)
+    assert found[1] == "Head 1\n\ntext 1\n\ntext 1" and found[2].startswith("Call us today\n\nHead 2") and found[2].endswith("text 2")
+    assert _page_texts(spark, pages[:2])[0].endswith("Call us today")
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, sf_mid).collect()}
