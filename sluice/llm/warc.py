@@ -2,9 +2,10 @@
 
 Every record is a gzip member of its own, so it can be read alone.  The index lists all
 captures by the URL with its host reversed (``org,example)/page``), sorted and cut into
-compressed blocks.  A sparse directory holds the first key of each block.  To find a URL,
-a task searches the directory by bisection, reads one block, and then only the bytes of
-the records it names.
+compressed blocks.  A sparse directory holds the first key of each block.  URLs are found in
+three steps, each spread anew: bisection in the directory names blocks, the blocks name
+records, and only the bytes of these records are read, in the order of the archive.  So the
+captures of one URL, however many, are read by many tasks.
 
 Tasks write files under new names and return where each record lies; a task that runs
 again writes another file, and only records that the index names are ever read.
@@ -30,6 +31,8 @@ from sluice.llm.storage import open_folder, stored
 #: Payloads of at least this many bytes are stored once; shorter ones are not worth a reference.
 MIN_REVISIT_BYTES = 1000
 BLOCK_CAPTURES = 1000
+#: Payloads handed on at a time when records are read; a longer single one is still whole.
+FRAME_BYTES = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL = re.compile(r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)(:\d+)?([^#]*)", re.I)
 
@@ -71,10 +74,19 @@ def read_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
     (hex SHA-1) and ``payload`` (null for a revisit; its length and digest are those of the
     full payload).
     """
-    key = F.udf(url_key, "string", useArrow=True)
-    keys = urls.select(key("url").alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return keys.mapInPandas(_capture_reader(path), schema)
+    # A set number of partitions: places are small rows, and Spark would join those of many large records.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = find_captures(spark, path, urls).repartitionByRange(width, "file", "begin").sortWithinPartitions("file", "begin")
+    return places.mapInPandas(_capture_reader(path), schema)
+
+
+def find_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
+    """Where the captures of the ``url`` column of ``urls`` lie: ``file``, ``begin`` and ``size``."""
+    key = F.udf(url_key, "string", useArrow=True)
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = urls.select(key("url").alias("key")).distinct().mapInPandas(_block_finder(path), "key string, file string, begin long, size long")
+    return blocks.repartition(width, "file", "begin").sortWithinPartitions("file", "begin", "key").mapInPandas(_block_reader(path), "file string, begin long, size long")
 
 
 def _record_writer(path: str, written: str):
@@ -143,42 +155,90 @@ def _block_writer(path: str):
     return run
 
 
-def _capture_reader(path: str):
+def _block_finder(path: str):
+    """The index blocks that may name captures of each key."""
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import parquet
 
         system, folder = open_folder(path)
         directory = parquet.read_table(f"{folder}/directory", filesystem=system).sort_by([("key", "ascending"), ("file", "ascending"), ("begin", "ascending")])
-        firsts, places = directory["key"].to_pylist(), directory.select(["file", "begin", "size"]).to_pylist()
-        files: dict = {}
+        firsts, places = directory["key"].to_pylist(), directory.select(["file", "begin", "size"]).to_pandas()
+        for frame in frames:
+            # A key's captures may begin in the block before the first one that starts with it.
+            begins = [max(0, bisect_left(firsts, key) - 1) for key in frame["key"]]
+            counts = [bisect_right(firsts, key) - begin for key, begin in zip(frame["key"], begins)]
+            at = [i for begin, count in zip(begins, counts) for i in range(begin, begin + count)]
+            yield places.iloc[at].assign(key=frame["key"].repeat(counts).to_numpy())[["key", "file", "begin", "size"]]
 
-        def read(file: str, begin: int, size: int) -> bytes:
-            if file not in files:
-                files[file] = system.open_input_file(f"{folder}/{file}")
-            files[file].seek(begin)
-            return gzip.decompress(files[file].read(size))
+    return run
 
-        last, lines, keys = -1, [], []
-        for frame in frames:
-            for begin in range(0, len(frame), 500):
+
+def _block_reader(path: str):
+    """The places of the captures that each block names for its keys."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, lines, keys = None, [], []
+        with _Records(path) as records:
+            for frame in frames:
                 rows = []
-                for key in frame["key"].iloc[begin : begin + 500]:
-                    # A key's captures may begin in the block before the first one that starts with it.
-                    for at in range(max(0, bisect_left(firsts, key) - 1), bisect_right(firsts, key)):
-                        if at != last:
-                            lines = [line.split("\t") for line in read(**places[at]).decode().split("\n")]
-                            last, keys = at, [line[0] for line in lines]
-                        for _, file, start, size in lines[bisect_left(keys, key) : bisect_right(keys, key)]:
-                            rows.append(_parse(read(file, int(start), int(size))))
-                yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]).astype(
-                    {"page_id": "Int64", "refers_to": "Int64"}
-                )
-        for file in files.values():
-            file.close()
+                for key, *place in frame[["key", "file", "begin", "size"]].itertuples(index=False):
+                    if place != last:
+                        lines = [line.split("\t") for line in records.read(*place).decode().split("\n")]
+                        last, keys = place, [line[0] for line in lines]
+                    rows += [(file, int(begin), int(size)) for _, file, begin, size in lines[bisect_left(keys, key) : bisect_right(keys, key)]]
+                    if len(rows) >= BLOCK_CAPTURES:
+                        yield pd.DataFrame(rows, columns=["file", "begin", "size"])
+                        rows = []
+                yield pd.DataFrame(rows, columns=["file", "begin", "size"])
+
+    return run
+
+
+def _capture_reader(path: str):
+    columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+
+        rows, held = [], 0
+        with _Records(path) as records:
+            for frame in frames:
+                for place in frame[["file", "begin", "size"]].itertuples(index=False):
+                    rows.append(_parse(records.read(*place)))
+                    held += len(rows[-1][-1] or b"")
+                    if held >= FRAME_BYTES or len(rows) >= BLOCK_CAPTURES:
+                        yield table(rows)
+                        rows, held = [], 0
+            if rows:
+                yield table(rows)
 
     return run
 
 
+class _Records:
+    """Reads gzip members of the archive's files; the file read last stays open."""
+
+    def __init__(self, path: str):
+        self._system, self._folder = open_folder(path)
+        self._name = self._file = None
+
+    def __enter__(self) -> _Records:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._file:
+            self._file.close()
+
+    def read(self, name: str, begin: int, size: int) -> bytes:
+        if name != self._name:
+            self.__exit__()
+            self._name, self._file = name, self._system.open_input_file(f"{self._folder}/{name}")
+        self._file.seek(int(begin))
+        return gzip.decompress(self._file.read(int(size)))
+
+
 def _parse(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)

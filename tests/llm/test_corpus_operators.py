@@ -190,6 +190,19 @@ def test_archive_round_trip(spark, work):
     assert warc.url_key("http://u@Sub.Ex.org:8080/a b?q#f") == "org,ex,sub:8080)/a%20b?q"
 
 
+def test_captures_of_one_url_are_read_in_parts(spark, work, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_CAPTURES", 7)
+    monkeypatch.setattr(warc, "FRAME_BYTES", 3000)
+    pages = spark.range(200).select(F.col("id").alias("page_id"), F.when(F.col("id") % 2 == 0, "http://a.example/").alias("url"), F.repeat(F.col("id").cast("string"), 300).alias("html"))
+    warc.write_archive(pages, f"{work}/warc")
+    assert sorted(r.page_id for r in warc.read_captures(spark, f"{work}/warc", pages).collect()) == list(range(200))
+    places = spark.read.parquet(f"{work}/warc/directory").count()
+    assert places >= 200 / 7
+    index = warc.find_captures(spark, f"{work}/warc", pages).toPandas()
+    frames = list(warc._capture_reader(f"{work}/warc")(iter([index])))
+    assert len(frames) > 20 and max(f["payload_bytes"].sum() for f in frames) < 3000 + 900
+
+
 def test_quality_learns_and_holds_out(spark, sf_mid):
     found = queries.quality_scores(spark, sf_mid).join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id").where("held_out")
     right, least, most = found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")), F.min("score"), F.max("score")).first()
