@@ -16,7 +16,9 @@ share theirs, so a text has an anchor every ten bytes.
 3. Only where one seed has several surroundings, at the edges of shared passages, are
    windows compared one by one.
 
-Documents are kept in blocks of neighbouring ids.  A block sends each distinct string of a
+Documents are kept in blocks of neighbouring ids with about as many bytes each.  Where one
+id alone has more, its rows share several blocks, and a text longer than a block is parted;
+the parts overlap, so that each has all windows around its own bytes.  A block sends each distinct string of a
 round once, as a hash; Spark groups the hashes of all blocks by their first bits, and a
 bit per string travels back.  So a passage that most documents share costs one hash per
 block.
@@ -29,7 +31,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.rolling import RollingHash
@@ -41,7 +43,10 @@ SEED_BYTES = 32
 #: Text per block; a task holds about sixty times as much while it hashes one.
 BLOCK_BYTES = 2 << 20
 _POSITION_BITS = 30
+#: A block's number is that of its range of ids, followed by so many bits that tell apart blocks of one id.
+_SHARE_BITS = 20
 _REMOVED = "removed struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string>"
+_PART = "part struct<row:bigint,number:int,count:int,kept:binary,opens:boolean,closes:boolean>"
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -54,9 +59,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     with equal ids do not affect each other.
     """
     checkpoint_root(docs.sparkSession)
-    total = docs.agg(F.sum(F.octet_length("text")), F.min("doc_id")).first()
-    blocks = max(1, -(-(total[0] or 0) // BLOCK_BYTES))
-    rows = _in_blocks(docs, blocks)
+    rows, blocks = _in_blocks(docs)
     # A bucket of hashes is a few megabytes at any input size.
     bits = max(3, (blocks // 3).bit_length())
     answers = None
@@ -65,31 +68,80 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found = asked.groupBy("bucket").applyInArrow(_compare(step), "block long, step int, bucket int, shared binary, earlier binary").checkpoint()
         answers = found if answers is None else answers.union(found)
     columns = [c for c in docs.columns if c != "removed"]
-    kept = _per_block(rows, answers, _cut(bits), f"text string, {_REMOVED}, rest {rows.schema['rest'].dataType.simpleString()}")
+    schema = f"text string, {_REMOVED}, rest {rows.schema['rest'].dataType.simpleString()}"
+    if "part" in rows.columns:
+        parts = _per_block(rows, answers, _cut(bits), f"{schema}, {_PART}").persist(StorageLevel.DISK_ONLY)
+        joined = parts.filter("part.count > 1").withColumn("row", F.col("part.row")).groupBy("row").applyInArrow(_join_parts, schema)
+        kept = parts.filter("part.count = 1").drop("part").union(joined)
+    else:
+        kept = _per_block(rows, answers, _cut(bits), schema)
     return kept.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in columns], "removed")
 
 
-def _in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
-    """Documents dealt to ``blocks`` ranges of ``doc_id`` with about as many rows each, one range in one partition."""
-    edges = np.zeros(0, np.int64)
-    if blocks > 1:
-        shares = [i / blocks for i in range(1, blocks)]
-        found = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * blocks))).first()[0]
-        edges = np.unique(np.array(found or [], dtype=np.int64))
+def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Documents dealt to blocks of at most ``BLOCK_BYTES``, each in one partition, and the number of blocks.
+
+    Long texts are parted, if there are any; column ``part`` then says which bytes are whose.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    # Rows take room besides their text.
+    sizes = docs.groupBy(key.alias("id")).agg(F.sum(length + MATCH_BYTES).alias("size"), F.max(length).alias("longest"))
+    begins = sizes.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(_block_begins(), sizes.schema).toPandas().sort_values("id")
+    firsts = begins["id"].to_numpy(np.int64)
+    shares = np.maximum(1, -(-begins["size"].to_numpy(np.int64) // BLOCK_BYTES))
 
     @F.pandas_udf("long")
-    def block(ids):
+    def block(ids, salts):
         import pandas as pd
 
-        return pd.Series(np.searchsorted(edges, ids.to_numpy()))
+        at = np.searchsorted(firsts, ids.to_numpy(), "right") - 1
+        return pd.Series((at << _SHARE_BITS) | (salts.to_numpy() % shares[at]))
 
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     rest = F.struct(*[c for c in docs.columns if c not in ("text", "removed")])
-    rows = docs.select(block(key).alias("block"), key.alias("doc_id"), "text", rest.alias("rest"))
-    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.select(key.alias("doc_id"), "text", rest.alias("rest"), F.monotonically_increasing_id().alias("row"))
     # Results of Python functions are nullable throughout, so the columns passed along must be too.
     rows = rows.withColumn("rest", F.col("rest").cast(rows.schema["rest"].dataType.simpleString()))
-    return rows.repartition(width, "block").persist(StorageLevel.DISK_ONLY)
+    if len(begins) and begins["longest"].max() > BLOCK_BYTES:
+        rows = rows.withColumn("part", F.explode(_parts(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))).select(
+            "doc_id", F.col("part.text").alias("text"), "rest", "row", F.col("part").dropFields("text").withField("row", F.col("row")).alias("part")
+        )
+        salt = F.pmod(F.xxhash64("row", "part.number"), F.lit(2**31))
+    else:
+        salt = F.pmod(F.xxhash64("row"), F.lit(2**31))
+    rows = rows.withColumn("block", block("doc_id", salt)).drop("row")
+    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(width, "block").persist(StorageLevel.DISK_ONLY), max(1, int(shares.sum()))
+
+
+def _block_begins():
+    """Of ascending ids with their sizes, those that begin a block: the one before has no room for them."""
+
+    def run(frames):
+        held = None
+        for frame in frames:
+            begins = []
+            for size in frame["size"].tolist():
+                begins.append(held is None or held + size > BLOCK_BYTES)
+                held = size if begins[-1] else held + size
+            yield frame[np.array(begins, dtype=bool)]
+
+    return run
+
+
+def _parts(text: Column) -> Column:
+    """Parts of ``BLOCK_BYTES`` of a binary text, with the bytes around them that windows over their own bytes reach."""
+    length = F.octet_length(text)
+    count = F.greatest(F.lit(1), F.ceil(length / BLOCK_BYTES)).cast("int")
+
+    def part(number: Column) -> Column:
+        begin = number * BLOCK_BYTES
+        own = F.least(length - begin, F.lit(BLOCK_BYTES))
+        lead = F.least(begin, F.lit(MATCH_BYTES - 1))
+        piece = F.substring(text, begin - lead + 1, lead + own + MATCH_BYTES - 1)
+        return F.struct(number.alias("number"), count.alias("count"), lead.alias("lead"), own.alias("own"), piece.alias("text"))
+
+    return F.transform(F.sequence(F.lit(0), count - 1), part)
 
 
 def _per_block(rows: DataFrame, answers: DataFrame | None, work, schema: str) -> DataFrame:
@@ -202,7 +254,7 @@ def _ask(step: int, bits: int):
 
 
 def _compare(step: int):
-    """For each block of a bucket and each of its strings: is it shared, and does an earlier block have it."""
+    """For each block of a bucket and each of its strings: is it shared, and does a block of earlier ids have it."""
 
     def work(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(k, np.uint32 if step == 1 else np.uint64) for k in table["keys"].to_pylist()]
@@ -219,7 +271,8 @@ def _compare(step: int):
         group = np.cumsum(new_key) - 1
         flags = np.zeros((2, len(keys)), dtype=bool)
         flags[0, order] = np.bincount(group, weights=new)[group] > 1
-        flags[1, order] = ~new
+        ids = blocks[order] >> _SHARE_BITS
+        flags[1, order] = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
         packed = [[np.packbits(f[a:b]).tobytes() for a, b in zip([0, *ends[:-1]], ends)] for f in flags]
         return pa.table(
             {
@@ -246,28 +299,58 @@ def _cut(bits: int):
             np.add.at(edges, first[earlier], 1)
             np.add.at(edges, last[earlier] + MATCH_BYTES, -1)
         gone = np.cumsum(edges[:-1]) > 0
-        bounds = block.bounds
+        data, bounds = block.data, block.bounds
+        parts = block.table["part"].to_pylist() if "part" in block.table.column_names else None
+        if parts is not None:
+            own = np.array([p["own"] for p in parts], dtype=np.int64)
+            begin = bounds[:-1] + np.array([p["lead"] for p in parts], dtype=np.int64)
+            inside = np.zeros(len(data) + 1, dtype=np.int32)
+            np.add.at(inside, begin, 1)
+            np.add.at(inside, begin + own, -1)
+            inside = np.cumsum(inside[:-1]) > 0
+            data, gone, bounds = data[inside], gone[inside], np.concatenate([[0], np.cumsum(own)])
         begins = gone & ~np.concatenate([[False], gone[:-1]])
         at_start = bounds[:-1][bounds[:-1] < bounds[1:]]
         begins[at_start] = gone[at_start]
         n_removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[bounds])
         n_spans = np.diff(np.concatenate([[0], np.cumsum(begins)])[bounds])
-        kept, ends = block.data[~gone].tobytes(), bounds - np.concatenate([[0], np.cumsum(n_removed)])
+        kept, ends = data[~gone].tobytes(), bounds - np.concatenate([[0], np.cumsum(n_removed)])
         texts = [kept[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
-        removed = pa.StructArray.from_arrays(
-            [
-                pa.array(np.diff(bounds), pa.int64()),
-                pa.array(n_removed, pa.int64()),
-                pa.array(n_spans, pa.int64()),
-                pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
-            ],
-            ["n_bytes", "n_removed", "n_spans", "kept_sha256"],
-        )
-        return pa.table({"text": pa.array([t.decode("utf-8", "ignore") for t in texts], pa.string()), "removed": removed, "rest": block.table["rest"]})
+        columns = {
+            "text": pa.array([t.decode("utf-8", "ignore") for t in texts], pa.string()),
+            "removed": _removed(np.diff(bounds), n_removed, n_spans, texts),
+            "rest": block.table["rest"],
+        }
+        if parts is not None:
+            ends = [(bool(gone[a]), bool(gone[b - 1])) if a < b else (False, False) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+            columns["part"] = pa.array(
+                [
+                    {"row": p["row"], "number": p["number"], "count": p["count"], "kept": t if p["count"] > 1 else None, "opens": first, "closes": last}
+                    for p, t, (first, last) in zip(parts, texts, ends)
+                ],
+                pa.struct([("row", pa.int64()), ("number", pa.int32()), ("count", pa.int32()), ("kept", pa.binary()), ("opens", pa.bool_()), ("closes", pa.bool_())]),
+            )
+        return pa.table(columns)
 
     return work
 
 
+def _removed(n_bytes, n_removed, n_spans, texts: list[bytes]) -> pa.StructArray:
+    hashes = pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())
+    counts = [pa.array(n, pa.int64()) for n in (n_bytes, n_removed, n_spans)]
+    return pa.StructArray.from_arrays([*counts, hashes], ["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+
+def _join_parts(table: pa.Table) -> pa.Table:
+    """One document from its parts; a span over the border of two parts is one."""
+    parts = table["part"].to_pylist()
+    order = sorted(range(len(parts)), key=lambda i: parts[i]["number"])
+    text = b"".join(parts[i]["kept"] for i in order)
+    over = sum(parts[a]["closes"] and parts[b]["opens"] for a, b in zip(order, order[1:]))
+    n_bytes, n_removed, n_spans = (sum(r[n] for r in table["removed"].to_pylist()) for n in ("n_bytes", "n_removed", "n_spans"))
+    return pa.table({"text": pa.array([text.decode("utf-8", "ignore")], pa.string()), "removed": _removed([n_bytes], [n_removed], [n_spans - over], [text]), "rest": table["rest"].slice(0, 1)})
+
+
 def _distinct(hashes: np.ndarray, contexts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first of each distinct string, in the order of their hashes, and each string's number among them."""
     order = np.argsort(hashes, kind="stable") if contexts is None else np.lexsort((contexts, hashes))

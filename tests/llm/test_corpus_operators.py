@@ -147,6 +147,20 @@ def test_repeated_passages_equal_brute_force(corpus, docs, odd_docs, empty_docs,
     assert repeats.remove_repeats(odd_docs).count() == 13 and repeats.remove_repeats(empty_docs).count() == 0
 
 
+def test_blocks_of_repeats_are_even_in_bytes(spark, monkeypatch):
+    """Made-up texts: long ones with neighbouring ids, one longer than a block, and many without an id."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 20_000)
+    pick = random.Random(3)
+    texts = [(i, pick.randbytes(2000 if 300 <= i < 340 else 20).hex()) for i in range(400)]
+    texts += [(None, pick.randbytes(1000).hex()) for _ in range(50)] + [(400, pick.randbytes(45_000).hex())]
+    texts += [(401, texts[-1][1][19_000:61_000]), (402, texts[405][1] + "end"), (None, texts[405][1])]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    blocks = repeats._in_blocks(rows)[0].groupBy("block").agg(F.sum(F.octet_length("text"))).collect()
+    assert max(size for _, size in blocks) < 60_000
+    found = repeats.remove_repeats(rows).filter("removed.n_removed > 0 or doc_id = 400").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.removed.n_removed, r.removed.n_spans, r.text) for r in found] == [(400, 0, 0, texts[450][1]), (401, 42_000, 1, ""), (402, 2000, 1, "end")]
+
+
 def test_bpe_equals_the_library(corpus, docs, odd_docs, empty_docs):
     from tokenizers import Tokenizer
 
