@@ -71,13 +71,10 @@ def with_next(rows: DataFrame, order: str, column: str, blocks: int) -> DataFram
     """``rows`` (``order`` a long) with ``next``: the struct ``column`` of the row after it in descending order.
 
     The last row is followed by the first.  Rows without a key come last; rows with equal
-    keys are ordered by ``column``.  Keys are cut into ``blocks`` ranges that are ordered
-    apart; the first row of each range is also handed to the range before it.
+    keys are ordered by ``column``.  Keys are cut into ``blocks`` ranges of about as many rows,
+    ordered apart; the first row of each range is also handed to the range before it.
     """
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    low, high = (low or 0) - 1, high or 0
-    width = max(1, -(-(high - low + 1) // blocks))
-    keyed = rows.withColumn("_key", F.coalesce(order, F.lit(low))).withColumn("_block", F.floor((F.col("_key") - low) / width))
+    keyed = _in_ranges(rows, order, blocks)
     everything = Window.orderBy("_block")
     # One row per range at most, so this table is small whatever the number of rows.
     tops = (
@@ -94,6 +91,15 @@ def with_next(rows: DataFrame, order: str, column: str, blocks: int) -> DataFram
     return placed.withColumn("next", F.lead(column).over(ordered)).filter("not _at.guest").select(*rows.columns, "next")
 
 
+def _in_ranges(rows: DataFrame, order: str, blocks: int) -> DataFrame:
+    """``rows`` with ``_key``, below all others where ``order`` is null, and its range ``_block``, cut at quantiles."""
+    shares = [i / blocks for i in range(1, blocks)] or [0.5]
+    low, edges = rows.agg(F.min(order), F.percentile_approx(order, shares, max(10_000, 10 * blocks))).first()
+    cuts = F.array(*[F.lit(e).cast("long") for e in sorted(set(edges or []))]).cast("array<bigint>")
+    keyed = rows.withColumn("_key", F.coalesce(order, F.lit((low or 0) - 1)))
+    return keyed.withColumn("_block", F.size(F.filter(cuts, lambda cut: cut <= F.col("_key"))).cast("long"))
+
+
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once."""
     return F.transform(F.array(value), body)[0]

@@ -81,6 +81,13 @@ def test_next_row_over_block_borders(spark):
     assert found == dict(zip(order, order[1:] + order[:1]))
 
 
+def test_ranges_are_even_despite_an_outlying_key(spark):
+    rows = spark.range(1000).union(spark.range(10**15, 10**15 + 1)).withColumn("v", F.col("id"))
+    found = {r.v: r.next for r in fingerprints.with_next(rows, "id", "v", blocks=8).collect()}
+    assert found == {**{i: i - 1 for i in range(1, 1000)}, 0: 10**15, 10**15: 999}
+    assert fingerprints._in_ranges(rows, "id", 8).groupBy("_block").count().agg(F.max("count")).first()[0] < 200
+
+
 def test_simhash_groups_equal_all_pairs(docs, odd_docs, empty_docs):
     rows = simhash.near_duplicates(docs).collect()
     marks = {r.doc_id: r.fingerprint & (2**64 - 1) for r in rows}
