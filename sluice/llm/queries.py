@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, decontaminate, fingerprints, quality, repeats, shards, simhash, token_files, warc, wrappers
+from sluice.llm import bpe, decontaminate, fingerprints, quality, repeats, shards, simhash, token_files, url_filters, warc, wrappers
 from sluice.session import new_work_dir, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+#: What ``url_verdicts`` does with hosts and paths that begin like this.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -117,3 +120,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.extract_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, root: str, rules: tuple[tuple[str, str], ...] = URL_RULES) -> DataFrame:
+    """Whether the URL of each page is blocked or allowed, and by which rule."""
+    listed = spark.createDataFrame(list(rules), "rule string, verdict string")
+    return url_filters.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), listed).select("page_id", "judged.*")
