@@ -60,11 +60,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
     repeated = long_rows.groupBy("digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("n")).filter("n > 1")
     marked = rows.join(stored(repeated.drop("n"), "repeated-payloads"), "digest", "left")
     refers_to = F.when(F.col("page_id").isNull() | (F.col("page_id") < F.col("response_id")), F.col("response_id"))
-    captures = marked.select("page_id", "url", "html", refers_to.alias("refers_to"))
+    # Ids as text: pandas turns nullable integers into floats, which are exact up to 2^53 only.
+    captures = marked.select(F.col("page_id").cast("string"), "url", "html", refers_to.cast("string").alias("refers_to"))
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     index = stored(captures.mapInPandas(_record_writer(path, written), "key string, file string, begin long, size long"), "captures")
     ordered = index.repartitionByRange("key", "file", "begin").sortWithinPartitions("key", "file", "begin")
-    ordered.mapInPandas(_block_writer(path), "key string, file string, begin long, size long").write.parquet(f"{path}/directory")
+    ordered.mapInPandas(_block_writer(path), "key string, last string, file string, begin long, size long").write.parquet(f"{path}/directory")
 
 
 def read_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def find_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
     """Where the captures of the ``url`` column of ``urls`` lie: ``file``, ``begin`` and ``size``."""
     key = F.udf(url_key, "string", useArrow=True)
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = urls.select(key("url").alias("key")).distinct().mapInPandas(_block_finder(path), "key string, file string, begin long, size long")
+    keys = urls.select(key("url").alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
+    blocks = keys.mapInPandas(_block_finder(path), "key string, file string, begin long, size long")
     return blocks.repartition(width, "file", "begin").sortWithinPartitions("file", "begin", "key").mapInPandas(_block_reader(path), "file string, begin long, size long")
 
 
@@ -96,7 +98,7 @@ def _record_writer(path: str, written: str):
         with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for frame in frames:
                 rows = []
-                for page_id, url, html, refers_to in frame.astype(object).itertuples(index=False):
+                for page_id, url, html, refers_to in frame.itertuples(index=False):
                     record = gzip.compress(_record(page_id, url, html.encode(), refers_to, written), 5, mtime=0)
                     out.write(record)
                     rows.append((url_key(url), name, begin, len(record)))
@@ -136,37 +138,42 @@ def _block_writer(path: str):
         name, begin, kept = f"{uuid.uuid4().hex}.index.gz", 0, []
         with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
 
-            def block(lines: list[str]) -> tuple[str, str, int, int]:
+            def block(lines: list[str]) -> tuple[str, str, str, int, int]:
                 nonlocal begin
                 data = gzip.compress("\n".join(lines).encode(), mtime=0)
                 out.write(data)
                 begin += len(data)
-                return lines[0].split("\t")[0], name, begin - len(data), len(data)
+                return lines[0].split("\t")[0], lines[-1].split("\t")[0], name, begin - len(data), len(data)
 
             for frame in frames:
                 kept += [f"{k}\t{f}\t{b}\t{s}" for k, f, b, s in frame.itertuples(index=False)]
                 whole = len(kept) // BLOCK_CAPTURES * BLOCK_CAPTURES
                 rows = [block(kept[i : i + BLOCK_CAPTURES]) for i in range(0, whole, BLOCK_CAPTURES)]
                 kept = kept[whole:]
-                yield pd.DataFrame(rows, columns=["key", "file", "begin", "size"])
+                yield pd.DataFrame(rows, columns=["key", "last", "file", "begin", "size"])
             if kept:
-                yield pd.DataFrame([block(kept)], columns=["key", "file", "begin", "size"])
+                yield pd.DataFrame([block(kept)], columns=["key", "last", "file", "begin", "size"])
 
     return run
 
 
 def _block_finder(path: str):
-    """The index blocks that may name captures of each key."""
+    """The index blocks that may name captures of each key; keys come sorted.
+
+    Of the directory, only the entries between a frame's first and last key are read.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import parquet
 
         system, folder = open_folder(path)
-        directory = parquet.read_table(f"{folder}/directory", filesystem=system).sort_by([("key", "ascending"), ("file", "ascending"), ("begin", "ascending")])
-        firsts, places = directory["key"].to_pylist(), directory.select(["file", "begin", "size"]).to_pandas()
         for frame in frames:
-            # A key's captures may begin in the block before the first one that starts with it.
-            begins = [max(0, bisect_left(firsts, key) - 1) for key in frame["key"]]
+            if frame.empty:
+                continue
+            between = [("key", "<=", frame["key"].iloc[-1]), ("last", ">=", frame["key"].iloc[0])]
+            directory = parquet.read_table(f"{folder}/directory", filesystem=system, filters=between).sort_by([("key", "ascending"), ("last", "ascending")])
+            firsts, lasts, places = directory["key"].to_pylist(), directory["last"].to_pylist(), directory.select(["file", "begin", "size"]).to_pandas()
+            begins = [bisect_left(lasts, key) for key in frame["key"]]
             counts = [bisect_right(firsts, key) - begin for key, begin in zip(frame["key"], begins)]
             at = [i for begin, count in zip(begins, counts) for i in range(begin, begin + count)]
             yield places.iloc[at].assign(key=frame["key"].repeat(counts).to_numpy())[["key", "file", "begin", "size"]]
@@ -200,7 +207,7 @@ def _capture_reader(path: str):
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def table(rows: list[tuple]) -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+            return pd.DataFrame(rows, columns=columns, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
         rows, held = [], 0
         with _Records(path) as records:
