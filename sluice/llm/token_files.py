@@ -35,7 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Encode ``text`` of every row and write (``doc_id``, ``ids``) to ``path``.
 
     Each document's ids end with ``end_id``; a null text has only that.  Files are
-    ranges of ``doc_id`` in the order of their names, rows within a file ascend; rows
+    ranges of ``doc_id`` in the order of the part numbers in their names, rows within a file ascend; rows
     without an id come first, and rows with equal ids are ordered by text.  Texts are
     shuffled before encoding, because ids are larger than texts.
     """
@@ -81,7 +81,8 @@ def token_offsets(spark: SparkSession, path: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         crc32("ids").alias("ids_crc32"),
     )
-    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    # By number: as text, part-100000 comes before part-99999.
+    before = Window.orderBy(F.regexp_extract("file", r"^part-(\d+)", 1).cast("long"), "file", "block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("file", "block").agg(F.sum("n_tokens").alias("total"))
     starts = blocks.select("file", "block", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
     within = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
