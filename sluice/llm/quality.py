@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 CELL = 16
 LAGS = range(2, CELL + 1)
 CHANNELS, FILTERS = 6, 16
-#: Labelled texts to learn from, per label, and the longest of them in bytes: at most 60 MB on the driver, usually 10 MB.
+#: Labelled texts to learn from, per label, and how many bytes of each: at most 60 MB on the driver, usually 10 MB.
 SAMPLE_PER_LABEL, SAMPLE_BYTES = 1500, 20_000
+#: Texts are scored this many bytes at a time, which takes about fifty times as much memory.
+SLICE_BYTES = 1 << 19
 #: Scores of at least this count as good quality.
 THRESHOLD = 0.7
 
@@ -43,10 +45,13 @@ class QualityModel:
         out, begin = np.zeros(len(texts)), 0
         while begin < len(texts):
             end, size = begin + 1, len(texts[begin])
-            while end < len(texts) and size + len(texts[end]) <= 1 << 19:
+            while end < len(texts) and size + len(texts[end]) <= SLICE_BYTES:
                 size += len(texts[end])
                 end += 1
-            best, _, _, _ = _pool(self, texts[begin:end])
+            best = _pool(self, [t[:SLICE_BYTES] for t in texts[begin:end]])[0]
+            # The rest of a very long text; two cells before each slice are read again, as what its first chunk looks back on.
+            for at in range(SLICE_BYTES, size if end == begin + 1 else 0, SLICE_BYTES):
+                best = np.maximum(best, _pool(self, [texts[begin][at - 2 * CELL : at + SLICE_BYTES]], skip=2)[0])
             out[begin:end] = _sigmoid(best @ self.out + self.offset)
             begin = end
         return out
@@ -60,16 +65,24 @@ def learnable(doc_id: Column | str) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Fit on up to ``per_label`` texts of each label in ``labels`` (``doc_id``, ``quality``), none of them held out.
 
-    The sample is the rows with the smallest hashes of ``doc_id``, so it is the same on every
-    run.  Without labelled texts, or with one label only, every text scores near that label's share.
+    The sample is the labelled documents with the smallest hashes of ``doc_id``, so it is the same
+    on every run.  Of a text over ``SAMPLE_BYTES``, one piece of that length is learned from, at a
+    place that depends on the hash.  Without labels, or with one label only, every text scores near
+    that label's share; labels that belong to none of the documents are an error.
     """
     known = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & learnable("doc_id")).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     picked = [known.filter(F.col("quality") == q).orderBy(*order).limit(per_label) for q in (0, 1)]
     sample = F.broadcast(picked[0].union(picked[1]))
-    text = F.col("text").cast("binary").alias("text")
-    rows = docs.filter(F.octet_length("text") <= SAMPLE_BYTES).join(sample, "doc_id").select(text, "quality", *order).toPandas()
-    rows = rows.drop_duplicates("doc_id").sort_values(list(rows.columns[2:]))
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    pieces = F.ceil(F.octet_length(data) / SAMPLE_BYTES)
+    start = F.when(pieces > 1, F.pmod(F.xxhash64("doc_id"), pieces) * SAMPLE_BYTES).otherwise(0).cast("int")
+    text = F.substring(data, start + 1, F.lit(SAMPLE_BYTES)).alias("text")
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select(text, "quality", *order, F.xxhash64("text").alias("text_hash")).toPandas()
+    if rows.empty and not labels.filter(learnable("doc_id") & F.col("quality").isin(0, 1)).isEmpty() and not docs.isEmpty():
+        raise ValueError("none of the labels to learn from belongs to a document")
+    rows = rows.sort_values("text_hash").drop_duplicates("doc_id").sort_values(list(rows.columns[2:4]))
     return train([bytes(t) for t in rows["text"]], rows["quality"].to_numpy(dtype=np.float64))
 
 
@@ -137,10 +150,11 @@ def _gradients(model: QualityModel, texts: list[bytes], labels: np.ndarray, weig
     }
 
 
-def _pool(model: QualityModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _pool(model: QualityModel, texts: list[bytes], skip: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per text and filter the largest response and the chunk it comes from; and the cells' inputs and bytes.
 
-    Each text begins with an empty cell, so that no byte is compared with another text's.
+    Each text begins with an empty cell, so that no byte is compared with another text's.  The
+    first ``skip`` chunks of each are left out.
     """
     padded = [b"\0" * CELL + t + b"\0" * (-len(t) % CELL if t else CELL) for t in texts]
     data = np.frombuffer(b"".join(padded), np.uint8)
@@ -154,7 +168,7 @@ def _pool(model: QualityModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarr
         inputs[:, CELL * CHANNELS + i] = same.reshape(-1, CELL).sum(axis=1, dtype=np.uint8) / np.float32(CELL)
     response = np.maximum((inputs @ model.first)[:-1] + (inputs @ model.second)[1:] + model.bias, 0)
     begins = np.cumsum(counts) - counts
-    best = np.stack([response[b : b + n - 1].max(axis=0) for b, n in zip(begins, counts)])
+    best = np.stack([response[b + skip : b + n - 1].max(axis=0) for b, n in zip(begins, counts)])
     at = np.stack([b + response[b : b + n - 1].argmax(axis=0) for b, n in zip(begins, counts)]) if len(texts) <= 64 else begins[:, None]
     return best, at, inputs, data.reshape(-1, CELL)
 
