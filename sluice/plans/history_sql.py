@@ -84,10 +84,10 @@ records AS (
   FROM reqs q JOIN ranked_runs USING (endpoint, run_seq) WHERE q.http_status = 200
 )"""
 
-_REC = ", ".join(f"json_extract_string(r, '$.{c}') AS {c}" for c in OUTCOME_COLUMNS)
+RECORD_FIELDS_SQL = ", ".join(f"json_extract_string(r, '$.{c}') AS {c}" for c in OUTCOME_COLUMNS)
 
 OUTCOMES_EXTRACT_SQL = f"""WITH {RUNS_CTE}
-SELECT {_REC}, k.run_date AS snapshot_date
+SELECT {RECORD_FIELDS_SQL}, k.run_date AS snapshot_date
 FROM records JOIN ranked_runs k USING (endpoint, run_seq)
 WHERE NOT k.superseded AND k.run_date = (SELECT max(run_date) FROM ranked_runs)"""
 

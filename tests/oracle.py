@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["outcome_snapshots", "outcome_pages", "listing_csv", "listing_topic", "city_states", "make_models", "topic_checkpoints"]
+TABLES = ["outcome_snapshots", "outcome_pages", "listing_csv", "listing_topic", "city_states", "make_models", "topic_checkpoints", "outcome_feeds"]
 
 
 def duck(root: str):

@@ -1,4 +1,4 @@
-"""The paged API source, replaying landed page files."""
+"""Reading paged feeds up to their end, with a made-up API in place of a live one."""
 
 from __future__ import annotations
 
@@ -7,42 +7,53 @@ import json
 import pytest
 
 from sluice.plans.extract import fetch_snapshot
-from sluice.sources.rest import read_paged_outcomes
-
-
-def land_feed(folder, n_records=7, limit=3):
-    # Invented records; odd ones lack the name key and carry an extra key.
-    records = []
-    for i in range(n_records):
-        r = {"animal_id": f"A{i}", "datetime": "2024-01-01T00:00:00.000", "outcome_type": "Adoption", "age": 3}
-        if i % 2:
-            r["extra"] = "x"
-        else:
-            r["name"] = f"Pet{i}"
-        records.append(r)
-    offset = 0
-    while True:
-        page = records[offset:offset + limit]
-        (folder / f"page-{offset}.json").write_text(json.dumps(page))
-        if not page:
-            break
-        offset += limit
-
-
-def test_all_pages(spark, tmp_path):
-    land_feed(tmp_path)
-    df = read_paged_outcomes(spark, f"file://{tmp_path}", max_offset=12, limit=3)
-    rows = {r.animal_id: r for r in df.collect()}
-    assert len(rows) == 7 and rows["A1"].name is None and rows["A0"].name == "Pet0"
-    assert "extra" not in df.columns
-
-
-def test_feed_longer_than_the_bound_fails_and_writes_nothing(spark, tmp_path):
-    land_feed(tmp_path)
-    target = f"{tmp_path}/snapshots"
-    with pytest.raises(Exception, match="last page is full"):
-        fetch_snapshot(spark, [f"file://{tmp_path}"], "2026-12-31", target, max_offset=4, limit=3)
-    assert fetch_snapshot(spark, [f"file://{tmp_path}"] * 2, "2026-12-31", target, max_offset=9, limit=3) == 14
-    with pytest.raises(Exception, match="last page is full"):
-        fetch_snapshot(spark, [f"file://{tmp_path}"], "2026-12-31", target, max_offset=4, limit=3)
-    assert spark.read.parquet(target).where("snapshot_date = '2026-12-31'").count() == 14
+from sluice.sinks.files import EmptyExtractError
+from sluice.sources.rest import FIRST_WAVE, FeedError, read_feeds
+
+
+def api(sizes, broken=None, odd_body=None):
+    """Feeds of invented records; every third page fails at first, ``broken`` is (endpoint, offset) that always fails."""
+
+    def request(endpoint, offset, limit, attempt):
+        if (endpoint, offset) == broken or (offset // limit % 3 == 1 and attempt == 0):
+            return 503, '{"error": true}'
+        if (endpoint, offset) == odd_body:
+            return 200, '{"not": "an array"}'
+        ids = range(offset, min(offset + limit, sizes[endpoint]))
+        # Odd records lack the name and carry an extra key.
+        return 200, json.dumps([{"animal_id": f"{endpoint}{n}", "age": 3, **({"extra": "x"} if n % 2 else {"name": f"Pet{n}"})} for n in ids])
+
+    return request
+
+
+@pytest.fixture(scope="module")
+def feeds(spark):
+    return spark.createDataFrame([("a", 3), ("b", 2), ("none", 5), ("a", 3)], "endpoint string, page_limit int")
+
+
+def test_every_feed_is_read_to_its_end(spark, feeds, work):
+    sizes = {"a": 7, "b": 2 * (3 * FIRST_WAVE + 5), "none": 0}  # b takes three waves
+    assert fetch_snapshot(feeds, "2026-12-31", f"{work}/snapshots", f"{work}/r", request=api(sizes), pause=0) == sum(sizes.values())
+    rows = {r.animal_id: r for r in spark.read.parquet(f"{work}/snapshots").collect()}
+    assert set(rows) == {f"{e}{n}" for e, size in sizes.items() for n in range(size)}
+    assert rows["a1"].name is None and rows["a0"].name == "Pet0" and rows["a0"].endpoint == "a" and "extra" not in rows["a1"]
+
+
+@pytest.mark.parametrize("fault", [{"broken": ("a", 3)}, {"odd_body": ("b", 4)}])
+def test_incomplete_feed_changes_nothing(spark, feeds, work, fault):
+    sizes = {"a": 7, "b": 9, "none": 0}
+    fetch_snapshot(feeds, "2026-12-31", f"{work}/snapshots", f"{work}/r1", request=api(sizes), pause=0)
+    with pytest.raises(FeedError, match="at offset"):
+        fetch_snapshot(feeds, "2026-12-31", f"{work}/snapshots", f"{work}/r2", request=api({"a": 70, "b": 90, "none": 0}, **fault), attempts=2, pause=0)
+    with pytest.raises(EmptyExtractError):
+        fetch_snapshot(feeds, "2026-12-31", f"{work}/snapshots", f"{work}/r3", request=api(dict.fromkeys(sizes, 0)), pause=0)
+    assert spark.read.parquet(f"{work}/snapshots").count() == 16
+
+
+def test_failures_beyond_the_end_do_not_matter(feeds, work):
+    pages = read_feeds(feeds, f"{work}/r", request=api({"a": 7, "b": 9, "none": 0}, broken=("a", 12)), attempts=2, pause=0)
+    assert sorted((r.endpoint, r.request_offset) for r in pages.collect()) == [("a", 0), ("a", 3), ("a", 6), *(("b", n) for n in (0, 2, 4, 6, 8))]
+
+
+def test_no_feeds(feeds, work):
+    assert read_feeds(feeds.limit(0), f"{work}/r").count() == 0
