@@ -52,11 +52,11 @@ def late_outcome_records(snapshots: DataFrame) -> DataFrame:
     """
     # One row per snapshot date; adaptive execution broadcasts it once its size is known.
     dates = snapshot_dates(snapshots)
-    rows = snapshots.select(*OUTCOME_COLUMNS, "snapshot_date").distinct().join(dates, "snapshot_date")
+    # Rows without a readable datetime are never late; left in, they would all meet in one window.
+    dated = snapshots.withColumn("event_date", F.to_date(parse_event_ts(F.col("datetime")))).where(F.col("event_date").isNotNull())
+    rows = dated.select(*OUTCOME_COLUMNS, "snapshot_date", "event_date").distinct().join(dates, "snapshot_date")
     per_event = Window.partitionBy("animal_id", "datetime")
-    marked = rows.withColumn("seen_on", F.collect_set("snapshot_date").over(per_event)).withColumn(
-        "event_date", F.to_date(parse_event_ts(F.col("datetime")))
-    )
+    marked = rows.withColumn("seen_on", F.collect_set("snapshot_date").over(per_event))
     late = marked.where(
         F.col("prev_date").isNotNull()
         & (F.col("event_date") < F.col("prev_date"))

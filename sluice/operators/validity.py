@@ -1,8 +1,8 @@
 """Histories of daily states: each row with the dates it was valid.
 
 A history is a set of rows with ``valid_from`` and ``valid_to`` (NULL while the
-row still holds).  It grows by one date at a time.  Only the rows that hold are
-compared with a new date's rows, in one aggregation; ended rows never change.
+row still holds).  It grows by one date at a time, by the rows that start and those
+that end on it.  Only the rows that hold are compared with a new date's rows.
 """
 
 from __future__ import annotations
@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def add_date(open_rows: DataFrame, rows: DataFrame, day) -> DataFrame:
-    """The rows that held until now and those of ``day``, with their validity.
+def still_open(changes: DataFrame) -> DataFrame:
+    """The rows that hold after ``changes``: those that started and did not end."""
+    values = [c for c in changes.columns if c != "valid_to"]
+    return changes.groupBy(*values).agg(F.max("valid_to").alias("valid_to")).where(F.col("valid_to").isNull())
+
+
+def changes_of_date(open_rows: DataFrame, rows: DataFrame, day) -> DataFrame:
+    """The rows that start on ``day`` and those that end on it, with their validity.
 
     ``rows`` has each of its rows once; ``open_rows`` the same columns and
-    ``valid_from``.  A row in both stays open, one that is gone ends on ``day``,
-    and a new one starts on it.  NULLs are equal.
+    ``valid_from``.  NULLs are equal.
     """
     values = rows.columns
     date = F.lit(day).cast("date")
     both = open_rows.select(*values, "valid_from").unionByName(rows.withColumn("valid_from", F.lit(None).cast("date")))
     merged = both.groupBy(*values).agg(F.min("valid_from").alias("since"), F.max(F.col("valid_from").isNull()).alias("present"))
-    return merged.select(
+    changed = merged.where(F.col("since").isNull() | ~F.col("present"))
+    return changed.select(
         *values, F.coalesce("since", date).alias("valid_from"), F.when(~F.col("present"), date).alias("valid_to")
     )
 

@@ -19,11 +19,15 @@ from sluice.operators import incremental as inc
 from sluice.operators import snapshots as ops
 from sluice.operators.outcome_reports import ATTRIBUTES, animal_current
 from sluice.operators.outcomes import clean_outcomes
-from sluice.operators.validity import add_date
+from sluice.operators.validity import changes_of_date, still_open
 from sluice.schemas import FCT_OUTCOMES, OUTCOME_COLUMNS
 from sluice.session import new_work_dir, path_exists, read_table
+from sluice.sinks.files import write_counted
 from sluice.sources.snapshots import read_all_snapshots
 
+#: A history's dates, with the rows that changed on each and, where all open rows were listed, their number.
+_LEDGER = "snapshot_date date, changed bigint, listed bigint"
+
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "outcome_snapshots")
@@ -125,37 +129,44 @@ def dim_animals_upsert(spark: SparkSession, root: str, work_dir: str | None = No
 def _history(snaps: DataFrame, rows_of: Callable[[DataFrame], DataFrame], base: str) -> DataFrame:
     """The history in ``base`` after adding each of the snapshots' dates that it lacks, in order.
 
-    A date's step is a folder of its own, with the rows that ended on that date and
-    those still open after it.  The step counts once the date is in the ledger, so a
-    stopped step is written again, and adding a date again changes nothing.
+    A date's step is a folder with the rows that started and those that ended on that date, so an
+    unchanged snapshot stores nothing.  Once the steps since the last full list of open rows outgrow
+    it, a step adds a new list, and earlier changes need not be read to find the open rows.  A step
+    counts once the date is in the ledger: a stopped step is written again, and adding a date again
+    changes nothing.
     """
     spark = snaps.sparkSession
     ledger, steps = f"{base}/_added", f"{base}/steps"
-    known = _ledger(spark, ledger)
+    done = spark.read.schema(_LEDGER).parquet(ledger).orderBy("snapshot_date").collect() if path_exists(spark, ledger) else []
     rows = rows_of(snaps)
     schema = StructType([*rows.drop("snapshot_date").schema.fields, StructField("valid_from", DateType()), StructField("valid_to", DateType())])
 
-    def stored(day, state: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{steps}/{day}/state={state}")
+    def stored(entries: list, state: str) -> DataFrame:
+        paths = [p for p in (f"{steps}/{e[0]}/state={state}" for e in entries) if path_exists(spark, p)]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def open_rows() -> DataFrame:
+        full = max((n for n, e in enumerate(done) if e[2] is not None), default=0)
+        since = done[full + 1 :]
+        listed = stored(done[full : full + 1], "open" if full else "started")
+        return still_open(listed.unionByName(stored(since, "started")).unionByName(stored(since, "ended")))
 
     for day in _dates(snaps):
-        if day in known:
+        if any(day == e[0] for e in done):
             continue
-        last = max(known, default=None)
-        if last is not None and day < last:
-            raise ValueError(f"the snapshot of {day} cannot be added: the history already goes to {last}")
-        before = stored(last, "open") if last else spark.createDataFrame([], schema)
+        if done and day < done[-1][0]:
+            raise ValueError(f"the snapshot of {day} cannot be added: the history already goes to {done[-1][0]}")
         today = rows_of(snaps.where(F.col("snapshot_date") == F.lit(day))).drop("snapshot_date")
-        step = add_date(before, today, day)
-        state = F.when(F.col("valid_to").isNull(), "open").otherwise("ended")
-        step.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{steps}/{day}")
-        spark.createDataFrame([(day,)], "snapshot_date date").write.mode("append").parquet(ledger)
-        known.add(day)
-    if not known:
-        return spark.createDataFrame([], schema)
-    ended = [p for p in (f"{steps}/{day}/state=ended" for day in sorted(known)) if path_exists(spark, p)]
-    held = stored(max(known), "open")
-    return held.unionByName(spark.read.schema(schema).parquet(*ended)) if ended else held
+        state = F.when(F.col("valid_to").isNull(), "started").otherwise("ended")
+        changed = write_counted(changes_of_date(open_rows(), today, day).withColumn("state", state), f"{steps}/{day}", partition_by=["state"])
+        full = max((n for n, e in enumerate(done) if e[2] is not None), default=0)
+        listed = None if done else changed
+        done.append((day, changed, listed))
+        if len(done) > 1 and sum(e[1] for e in done[full + 1 :]) > done[full][2]:
+            listed = write_counted(open_rows(), f"{steps}/{day}/state=open")
+            done[-1] = (day, changed, listed)
+        spark.createDataFrame([done[-1]], _LEDGER).write.mode("append").parquet(ledger)
+    return open_rows().unionByName(stored(done, "ended"))
 
 
 def snapshot_history(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reading daily outcome snapshots.
 
 A snapshot dataset holds one full extract per run date in a
-``snapshot_date`` column; written by :mod:`sluice.sinks.snapshots` it is a
+``snapshot_date`` column; written by
+:func:`sluice.sinks.files.write_daily_snapshot` it is a
 folder partitioned by that column, so a date filter prunes partitions.
 """
 

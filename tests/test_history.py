@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sluice.operators import snapshots as ops
+from sluice.operators.validity import snapshot_on
 from sluice.plans import history
 from sluice.schemas import OUTCOME_COLUMNS
 
@@ -69,3 +70,21 @@ def test_incremental_first_date_is_whole_snapshot(spark, sf_small, work):
     whole = fct_outcomes(spark, sf_small, first)
     mine = fact.where(fact.snapshot_date == first).drop("snapshot_date")
     assert mine.exceptAll(whole).count() == 0 and whole.exceptAll(mine).count() == 0
+
+
+def test_history_stores_changes_only(spark, work):
+    rows = [(f"A{n}", "Rex", "2024-01-01T00:00:00") for n in range(200)]
+    days = [dt.date(2026, 12, 1) + dt.timedelta(days=n) for n in range(8)]
+    names = [rows] * 3  # two days without a change
+    names += [[(a, f"Rex {n}" if int(a[1:]) % 4 == n % 4 else b, t) for a, b, t in rows] for n in range(1, 6)]
+    for last in (3, 5, 8):
+        table = snaps(spark, [(*row, day) for day, held in zip(days[:last], names) for row in held])
+        table.coalesce(1).write.mode("overwrite").parquet(f"{work}/root/outcome_snapshots.parquet")
+        found = history.snapshot_history(spark, f"{work}/root", work_dir=f"{work}/history")
+        for day, held in zip(days[:last], names):
+            back = snapshot_on(found, day).select("animal_id", "name", "datetime").collect()
+            assert sorted(map(tuple, back)) == sorted(held)
+    ledger = sorted(spark.read.parquet(f"{work}/history/_added").collect())
+    assert [r.changed for r in ledger[:4]] == [200, 0, 0, 100]
+    # Each later day changes 200 rows, so the open rows are listed anew on every second one.
+    assert [(n, r.listed) for n, r in enumerate(ledger) if r.listed is not None] == [(0, 200), (4, 200), (6, 200)]
