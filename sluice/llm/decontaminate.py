@@ -4,7 +4,9 @@ A window is ten consecutive words of an item (all words of a shorter one).  Test
 windows are few, so their n-grams are broadcast as a hash table while documents are
 scanned once.  A document need not be probed at every word: any place where a window of
 ten words occurs covers one six-word gram that starts at a multiple of five, so only
-those are looked up; each match is then verified word by word.
+those are looked up.  Where one is known, the five windows that could hold it there are looked
+up whole, by hash, and compared word by word.  So a phrase that many items share costs a
+document no more than a rare one.
 
 Words are runs of digits, ASCII letters (A-Z lower-cased) and characters beyond ASCII.
 Everything here is built from Spark's own functions.
@@ -20,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-#: Grams broadcast at a time, about 300 bytes each; a larger benchmark is scanned for in several passes.
-MAX_BROADCAST_GRAMS = 500_000
+#: Bytes of windows broadcast at a time; a larger benchmark is scanned for in several passes.
+MAX_BROADCAST_BYTES = 128 << 20
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -39,30 +41,14 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_
     inside any span) and ``items`` (their ids as strings, sorted; an item without an id counts
     as the empty string).  Equal rows have one result.
     """
-    grams = _window_grams(benchmark, window_words).checkpoint()
-    sizes = sorted(r[0] for r in grams.select("size").distinct().collect())
-    passes = max(1, -(-grams.count() // MAX_BROADCAST_GRAMS))
+    windows = _windows(benchmark, window_words).checkpoint()
+    sizes = sorted(r[0] for r in windows.select("size").distinct().collect())
+    # A window's row and its grams take some 200 bytes beside its text and items.
+    total = windows.agg(F.sum(200 + F.octet_length("window") + F.octet_length(F.array_join("items", ",")))).first()[0] or 0
+    passes = -(-total // MAX_BROADCAST_BYTES) or 1
     probes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
-    probes = probes.select("*", F.explode(_probes(F.col("words"), sizes)).alias("probe")).select(
-        "doc_id", "text_hash", "words", F.col("probe.at").alias("at"), F.col("probe.gram").alias("gram")
-    )
-    parts = [probes.join(F.broadcast(grams.filter(F.pmod("gram", F.lit(passes)) == p)), "gram") for p in range(passes)]
-    # The words around a probe, and in them the windows that this probe stands for.
-    first = F.greatest(F.col("at") - F.col("size"), F.lit(0))
-    near = F.split(_lower_ascii(F.array_join(F.slice("words", first + 1, 2 * F.col("size")), " ")), " ")
-    def start(w: Column) -> Column:
-        return F.col("at") - w["offset"]
-
-    real = F.filter(
-        "windows",
-        lambda w: (start(w) >= 0) & (F.array_join(F.slice("near", F.greatest(start(w) - F.col("first"), F.lit(0)) + 1, F.col("size")), " ") == w["window"]),
-    )
-    found = (
-        reduce(DataFrame.union, parts)
-        .select("doc_id", "text_hash", "at", "size", "windows", first.alias("first"), near.alias("near"))
-        .select("doc_id", "text_hash", F.transform(real, lambda w: F.struct(start(w).alias("start"), (start(w) + F.col("size")).alias("end"), w["items"].alias("items"))).alias("found"))
-        .filter(F.size("found") > 0)
-    )
+    probes = probes.select("*", F.explode(_probes(F.col("words"), sizes)).alias("probe")).select("doc_id", "text_hash", "words", F.col("probe.at").alias("at"), F.col("probe.gram").alias("gram"))
+    found = reduce(DataFrame.union, (_find_windows(probes, windows.filter(F.pmod("key", F.lit(passes)) == p)) for p in range(passes)))
     spans = F.array_sort(F.array_distinct(F.transform("found", lambda s: F.struct(s["start"], s["end"]))))
     covered = F.aggregate(
         "spans",
@@ -74,7 +60,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_
     )["n"]
     return (
         found.groupBy("doc_id", "text_hash")
-        .agg(F.flatten(F.collect_list("found")).alias("found"))
+        .agg(F.collect_list(F.struct("start", "end", "items")).alias("found"))
         .select("doc_id", "text_hash", spans.alias("spans"), F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"))
         .select("doc_id", "text_hash", "spans", covered.alias("n_hit"), "items")
     )
@@ -103,23 +89,34 @@ def cut_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return joined.select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
-def _window_grams(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """``gram`` (hash), ``size`` of the windows, and ``windows``: those that hold the gram, how far in, and whose they are."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The different windows of all items: ``size``, ``window`` (its words), ``key`` (hash) and ``items``."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), words(_lower_ascii(F.col("text"))).alias("words"))
     size = F.least(F.size("words"), F.lit(window_words))
     starts = F.sequence(F.lit(1), F.size("words") - size + 1)
-    windows = (
+    return (
         items.filter(F.size("words") > 0)
-        .select("item", size.alias("size"), F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("window"))
+        .select("item", size.alias("size"), F.explode(F.transform(starts, lambda i: F.array_join(F.slice("words", i, size), " "))).alias("window"))
         .groupBy("size", "window")
         .agg(F.collect_set("item").alias("items"))
+        .withColumn("key", F.xxhash64("size", "window"))
     )
+
+
+def _find_windows(probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """Where ``windows`` occur, from the probes that hit one of their grams: ``doc_id``, ``text_hash``, ``start``, ``end`` and ``items``."""
     stride = F.greatest(F.lit(1), F.floor(F.col("size") / 2).cast("int"))
-    grams = windows.select("*", F.explode(F.sequence(F.lit(0), stride - 1)).alias("offset"))
-    gram = F.xxhash64("size", F.transform(F.slice("window", F.col("offset") + 1, F.col("size") - stride + 1), lambda w: F.lower(w)))
-    return grams.groupBy(gram.alias("gram"), "size").agg(
-        F.collect_list(F.struct("offset", F.array_join("window", " ").alias("window"), "items")).alias("windows")
-    )
+    offsets = F.sequence(F.lit(0), stride - 1)
+    gram = F.xxhash64("size", F.transform(F.slice("parts", F.col("offset") + 1, F.col("size") - stride + 1), lambda w: F.lower(w)))
+    split = windows.select("size", F.split("window", " ").alias("parts"))
+    grams = split.select("*", F.explode(offsets).alias("offset")).select(gram.alias("gram"), "size").distinct()
+    # The windows around a probe that hold its gram.
+    places = F.filter(F.transform(offsets, lambda n: F.col("at") - n), lambda start: (start >= 0) & (start + F.col("size") <= F.size("words")))
+    near = probes.join(F.broadcast(grams), "gram").select("doc_id", "text_hash", "words", "size", F.explode(places).alias("start"))
+    text = _lower_ascii(F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " "))
+    near = near.select("doc_id", "text_hash", "start", "size", text.alias("text")).withColumn("key", F.xxhash64("size", "text"))
+    same = near.join(F.broadcast(windows.select("key", "size", "window", "items")), ["key", "size"]).filter(F.col("text") == F.col("window"))
+    return same.select("doc_id", "text_hash", "start", (F.col("start") + F.col("size")).alias("end"), "items")
 
 
 def _probes(text_words: Column, sizes: list[int]) -> Column:

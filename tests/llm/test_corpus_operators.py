@@ -135,6 +135,23 @@ def test_benchmark_windows_are_found_exactly(spark, corpus, docs, odd_docs, empt
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == len(corpus) and decontaminate.find_hits(empty_docs, items).count() == 0
 
 
+def test_phrase_that_all_items_share(spark):
+    """Made-up items and documents with one phrase in common: found exactly, in time that does not grow with the items."""
+    phrase = "which of the following best describes"
+    items = spark.createDataFrame([(i, f"{phrase} case {i} as it was seen in part {i} of the book") for i in range(4000)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"we ask {phrase} case {i} " * 40 + f"{phrase} case {i} as it was seen") for i in range(200)], "doc_id long, text string")
+    plan = decontaminate.find_hits(docs, items)
+    found = {r.doc_id: r for r in plan.collect()}
+    assert {i: (r["items"], r.n_hit) for i, r in found.items()} == {i: ([str(i)], 12) for i in range(200)}
+    probed = decontaminate._find_windows(_probes_of(docs), decontaminate._windows(items, 10))
+    assert probed.count() == 3 * 200
+
+
+def _probes_of(docs):
+    probes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), decontaminate.words("text").alias("words"))
+    return probes.select("*", F.explode(decontaminate._probes(F.col("words"), [10])).alias("p")).select("doc_id", "text_hash", "words", "p.at", "p.gram")
+
+
 def _words(text):
     return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
