@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, decontaminate, fingerprints, quality, repeats, shards, simhash, token_files, url_filters, warc, wrappers
+from sluice.llm import bpe, decontaminate, quality, repeats, shards, simhash, token_files, url_filters, warc, wrappers
 from sluice.session import new_work_dir, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -21,33 +21,6 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, whose second half is the next document's beginning.
-
-    The next document is the one with the next smaller ``doc_id``.  ``near_edited`` and
-    ``near_next`` are the estimated resemblances to the edited copy and to the next document.
-    """
-    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    own = docs.select("doc_id", F.struct("text", fingerprints.sketch("text").alias("sketch")).alias("own"))
-    text, following, half = F.col("own.text"), F.col("next.text"), F.floor(F.length("own.text") / 2).cast("int")
-    edited = F.concat(F.left(text, F.length(text) - half), F.left(following, half))
-    return (
-        fingerprints.with_next(own, "doc_id", "own", blocks)
-        .select("doc_id", F.col("own.sketch").alias("a"), F.col("next.sketch").alias("c"), F.length(text).cast("long").alias("n_chars"), edited.alias("edited"))
-        .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "a", fingerprints.sketch("edited").alias("b"), "c")
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            F.concat_ws(",", F.col("a").cast("array<string>")).alias("fingerprint"),
-            F.concat_ws(",", F.col("b").cast("array<string>")).alias("edited_fingerprint"),
-            fingerprints.resemblance(F.col("a"), F.col("b")).alias("near_edited"),
-            fingerprints.resemblance(F.col("a"), F.col("c")).alias("near_next"),
-        )
-    )
-
-
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups: four-word SimHash fingerprints, linked at four or fewer differing bits."""
     groups = simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)
