@@ -180,3 +180,19 @@ series AS (
 )
 SELECT animal_id, name, date_of_birth AS dob, sex, animal_type, breed, color, {_VALIDITY}, valid_to IS NULL AS is_current
 FROM series GROUP BY {_ANIMAL}, series"""
+
+_OTHERS = [c for c in OUTCOME_COLUMNS if c not in ("animal_id", "datetime")]
+_LATEST = ", ".join(f"max_by({c}, given) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _OTHERS)
+_WHOLE = ", ".join(f"CASE WHEN animal_id IS NULL OR datetime IS NULL THEN {c} END" for c in _OTHERS)
+
+OUTCOMES_FEED_MERGE_SQL = f"""
+WITH responses AS (
+  SELECT *, unnest(CAST(json(body) AS JSON[])) AS r, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS place
+  FROM outcome_feeds WHERE http_status = 200
+),
+events AS (SELECT endpoint, requested_at, fetch_id * 1000000 + place AS given, {RECORD_FIELDS_SQL} FROM responses),
+merged AS (
+  SELECT animal_id, datetime, {_LATEST}, count(DISTINCT endpoint) AS feeds, min(requested_at) AS first_seen
+  FROM events GROUP BY animal_id, datetime, {_WHOLE}
+)
+SELECT {_COLS}, feeds, first_seen FROM merged"""
