@@ -311,6 +311,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     single = outlined.groupBy("host", "url").agg(F.min(F.struct("layout", "n", "tree")).alias("page")).select("host", "page.*").distinct()
     each = stored(single, "page-trees").select("host", F.explode(F.array("layout", F.lit(_ALL).cast("long"))).alias("layout"), "n", "tree")
     sizes = each.groupBy("host", "layout").agg(F.count("*").alias("total"), F.percentile_approx("n", 0.25).alias("short")).filter(F.col("total") >= MIN_AGREEING)
+    sizes = stored(sizes, "layout-sizes")  # small, so pages are joined with it where they are, whatever a host's share
     long_enough = each.join(sizes, ["host", "layout"]).filter(F.col("n") >= F.col("short"))
     examples = stored(long_enough.groupBy("host", "layout").agg(F.first("total").alias("total"), F.min(F.struct("n", "tree"))["tree"].alias("example")), "layout-examples")
     agreed = each.join(examples, ["host", "layout"]).select("host", "layout", F.explode(agreeing("tree", "example")).alias("place"))
