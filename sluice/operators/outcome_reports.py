@@ -7,7 +7,7 @@ an animal with very many events never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.outcomes import ADOPTION_LABELS, OUTCOME_TYPE_CODES, RETURN_LABELS, age_in_days
@@ -133,6 +133,40 @@ def time_between_outcomes(clean: DataFrame) -> DataFrame:
     )
 
 
+def adoption_return_curve(clean: DataFrame) -> DataFrame:
+    """Share of adopted animals that are back after a number of days, per animal type.
+
+    An adoption ends with the animal's next event of any kind, or is still open at
+    the latest event of all.  Open ones count among those at risk up to their age
+    (a Kaplan-Meier estimate), so recent adoptions do not hide later returns.
+    """
+    adopted = F.col("outcome_type").isin(ADOPTION_LABELS)
+    moments = clean.where(F.col("animal_id").isNotNull() & F.col("ts").isNotNull()).groupBy("animal_id", "ts").agg(
+        F.struct(
+            (F.count_if(adopted) > 0).alias("adopted"), F.min(F.when(adopted, F.col("animal_type"))).alias("animal_type")
+        ).alias("outcome_type")
+    ).withColumn("animal_type", F.lit(None).cast("string"))
+
+    def lasting(event: str, begin: str, end: str, returned: bool) -> list[Column]:
+        days = F.floor((ntz_micros(F.col(end)) - ntz_micros(F.col(begin))) / 86_400_000_000).cast("int")
+        return [F.col(f"{event}.animal_type").alias("animal_type"), days.alias("days"), F.lit(int(returned)).alias("returned")]
+
+    back = consecutive_events(moments).where("prev_type.adopted").select(*lasting("prev_type", "prev_ts", "ts", True))
+    last = moments.groupBy("animal_id").agg(F.max(F.struct("ts", "outcome_type")).alias("last")).select("last.*")
+    end = moments.agg(F.max("ts").alias("end"))  # one row
+    still_open = last.where("outcome_type.adopted").crossJoin(F.broadcast(end)).select(*lasting("outcome_type", "ts", "end", False))
+    per_day = back.union(still_open).groupBy("animal_type", "days").agg(
+        F.count(F.lit(1)).alias("adoptions"), F.sum("returned").alias("returns")
+    )
+    # One row per type and day is left, so these windows stay small.
+    longest_first = Window.partitionBy("animal_type").orderBy(F.col("days").desc())
+    shortest_first = Window.partitionBy("animal_type").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    curve = per_day.withColumn("at_risk", F.sum("adoptions").over(longest_first)).withColumn(
+        "return_share", 1 - F.product(1 - F.col("returns") / F.col("at_risk")).over(shortest_first)
+    )
+    return curve.where("returns > 0").select("animal_type", "days", "at_risk", "returns", "return_share")
+
+
 def outcome_type_monthly_trend(clean: DataFrame) -> DataFrame:
     """Monthly outcomes per animal type beside the previous calendar month's."""
     monthly = (

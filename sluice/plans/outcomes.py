@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.operators import forecast
 from sluice.operators import outcome_reports as reports
 from sluice.operators import outcomes as ops
 from sluice.session import new_work_dir, read_table
@@ -156,10 +157,28 @@ def animals_multi_dim_rows(spark: SparkSession, root: str, run_date=None) -> Dat
     return reports.animals_multi_dim_rows(dim_animals(spark, root, run_date))
 
 
-
 def outcome_age_profile(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return reports.outcome_age_profile(outcomes_clean(spark, root, run_date))
 
 
 def outcomes_by_age_group(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return reports.outcomes_by_age_group(outcomes_clean(spark, root, run_date))
+
+
+def adoption_return_curve(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    return reports.adoption_return_curve(outcomes_clean(spark, root, run_date))
+
+
+def outcomes_forecast(spark: SparkSession, root: str, run_date=None, work_dir: str | None = None) -> DataFrame:
+    """Forecasts of the last twelve full months, learned from earlier ones, beside the real counts.
+
+    The forecasts for the twelve months from the run date's month on are written to
+    ``<work_dir>/forecast``, learned from all months before.
+    """
+    base = work_dir or new_work_dir(spark, "outcomes-forecast")
+    day = resolve_run_date(snapshots_of(spark, root), run_date)
+    forecast.monthly_outcomes(outcomes_clean(spark, root, day)).write.mode("overwrite").parquet(f"{base}/monthly")
+    monthly = spark.read.parquet(f"{base}/monthly")
+    month = day.replace(day=1)
+    forecast.forecast_outcomes(monthly, month).write.mode("overwrite").parquet(f"{base}/forecast")
+    return forecast.compare_forecast(monthly, forecast.forecast_outcomes(monthly, month.replace(year=month.year - 1)))

@@ -202,3 +202,26 @@ SELECT animal_type,
   nullif(lower(regexp_extract(age_upon_outcome, '(?i)^\\s*-?[0-9]+\\s+(day|week|month|year)s?\\s*$', 1)), '') || 's' AS age_group,
   count(*) AS outcomes
 FROM clean GROUP BY ALL"""
+
+ADOPTION_RETURN_CURVE_SQL = f"""WITH {CLEAN_OUTCOMES_CTE},
+known AS (SELECT * FROM clean WHERE animal_id IS NOT NULL AND ts IS NOT NULL),
+moments AS (
+  SELECT animal_id, ts, bool_or(coalesce(outcome_type IN ('Adoption', 'Rto-Adopt'), false)) AS adopted,
+    min(animal_type) FILTER (WHERE outcome_type IN ('Adoption', 'Rto-Adopt')) AS animal_type
+  FROM known GROUP BY ALL
+),
+ended AS (SELECT *, lead(ts) OVER (PARTITION BY animal_id ORDER BY ts) AS back FROM moments),
+adoptions AS (
+  SELECT animal_type, back IS NOT NULL AS returned,
+    CAST(floor(date_diff('microsecond', ts, coalesce(back, (SELECT max(ts) FROM known))) / 86400000000) AS INTEGER) AS days
+  FROM ended WHERE adopted
+),
+steps AS (
+  SELECT r.animal_type, r.days, r.returns, count(*) AS at_risk
+  FROM (SELECT animal_type, days, count(*) AS returns FROM adoptions WHERE returned GROUP BY ALL) r
+  JOIN adoptions a ON a.animal_type IS NOT DISTINCT FROM r.animal_type AND a.days >= r.days
+  GROUP BY ALL
+)
+SELECT animal_type, days, at_risk, returns,
+  1 - product(1 - returns / at_risk) OVER (PARTITION BY animal_type ORDER BY days) AS return_share
+FROM steps"""

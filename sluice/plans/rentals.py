@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions.messages import CAR_RENTAL_ORDER, car_rental_rows, decode_messages
 from sluice.operators import rental_reports as reports
 from sluice.operators import topic as topic_ops
-from sluice.operators import trips_model
+from sluice.operators import segments, trips_model
 from sluice.session import new_work_dir, path_exists, read_table, spread, table_path
 
 TOPIC_TABLE = "listing_topic"
@@ -135,3 +135,22 @@ def rental_trips_model(spark: SparkSession, root: str, work_dir: str | None = No
         shares.write.mode("overwrite").parquet(f"{base}/influence")
         predicted = trips_model.predict_trips(model, held_out)
     return predicted.select("partition", "offset", F.col(trips_model.TARGET).alias("trips"), "predicted_trips")
+
+
+def rental_segments(spark: SparkSession, root: str, k: int = 6, work_dir: str | None = None) -> DataFrame:
+    """The market segment, from 1 to ``k``, of every valid listing message.
+
+    The model that assigns new listings is kept in ``<work_dir>/model``, each segment's
+    size and mean attributes in ``<work_dir>/segments``.
+    """
+    base = work_dir or new_work_dir(spark, "segments")
+    rows = car_rental_rows(decode_messages(spread(listing_topic(spark, root))), "partition", "offset")
+    rows.select("partition", "offset", *segments.PROFILE).write.mode("overwrite").parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    if rows.isEmpty():
+        return rows.select("partition", "offset", F.lit(1).alias("segment"))
+    model = segments.fit_segments(rows, k)
+    model.write().overwrite().save(f"{base}/model")
+    assigned = segments.assign_segments(model, rows)
+    segments.describe_segments(assigned).write.mode("overwrite").parquet(f"{base}/segments")
+    return assigned.select("partition", "offset", "segment")
