@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 PROFILE = ["rating", "rentertripstaken", "reviewcount", "daily_rate", "year"]
 STARTS = 3
 #: A run ends when no centre moves further, in standard deviations.
-SETTLED = 2e-3
+SETTLED = 5e-3
 
 
 def fit_segments(rows: DataFrame, k: int = 6, seed: int = 7) -> PipelineModel:
@@ -32,7 +32,8 @@ def fit_segments(rows: DataFrame, k: int = 6, seed: int = 7) -> PipelineModel:
     ]).fit(rows)
     points = profile.transform(rows).select("profile").cache()
     try:
-        means = KMeans(featuresCol="profile", predictionCol="cluster", k=k, maxIter=100, tol=SETTLED)
+        # The solver by blocks fails when there are fewer different profiles than segments.
+        means = KMeans(solver="row", featuresCol="profile", predictionCol="cluster", k=k, maxIter=100, tol=SETTLED)
         starts = [means.copy({means.seed: seed + i}).fit(points) for i in range(STARTS)]
     finally:
         points.unpersist()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions.messages import CAR_RENTAL_ORDER, car_rental_rows, decode_messages
 from sluice.operators import rental_reports as reports
 from sluice.operators import topic as topic_ops
-from sluice.operators import segments, trips_model
+from sluice.operators import nearest, segments, trips_model
 from sluice.session import new_work_dir, path_exists, read_table, spread, table_path
 
 TOPIC_TABLE = "listing_topic"
@@ -154,3 +154,11 @@ def rental_segments(spark: SparkSession, root: str, k: int = 6, work_dir: str |
     assigned = segments.assign_segments(model, rows)
     segments.describe_segments(assigned).write.mode("overwrite").parquet(f"{base}/segments")
     return assigned.select("partition", "offset", "segment")
+
+
+def rental_nearest_alternative(spark: SparkSession, root: str) -> DataFrame:
+    """For each listing message, the nearest one of the same vehicle type from another owner."""
+    rows = car_rental_rows(decode_messages(spread(listing_topic(spark, root))), "partition", "offset")
+    path = new_work_dir(spark, "places")
+    rows.select("partition", "offset", "type", "owner_id", "latitude", "longitude").write.parquet(path)
+    return nearest.nearest_alternatives(spark.read.parquet(path))
