@@ -213,9 +213,9 @@ def fleet_suggestions(rows: DataFrame, k: int = 3) -> DataFrame:
     """Per owner, the ``k`` models most in demand in the owner's states that the owner does not list.
 
     Takes ``owner_id``, ``state``, ``make``, ``model`` and ``trips``, none of the first four NULL.
-    Owners active in the same states share one ranking of models.  An owner with m
-    models needs no more than its first k + m places, so the rows grow with the
-    listings, not with owners times models.
+    Owners active in the same states share one ranking of models, so the work grows with
+    the different sets of states times the models demanded there.  An owner with m models
+    needs no more than the first k + m places.
     """
     listed = rows.select("owner_id", "make", "model").distinct()
     owners = rows.groupBy("owner_id").agg(F.array_sort(F.collect_set("state")).alias("states")).join(

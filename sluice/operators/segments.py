@@ -9,7 +9,9 @@ stored model assigns new listings as it did the first ones.
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -30,11 +32,20 @@ def fit_segments(rows: DataFrame, k: int = 6, seed: int = 7) -> PipelineModel:
         SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__"),
         VectorAssembler(inputCols=[f"{c}_scaled" for c in PROFILE], outputCol="profile"),
     ]).fit(rows)
-    points = profile.transform(rows).select("profile").cache()
+    scaled_rows = profile.transform(rows)
+    different = scaled_rows.select(*[f"{c}_scaled" for c in PROFILE]).distinct().limit(200 * k).count()
+    points = scaled_rows.select("profile").cache()
     try:
-        # The solver by blocks fails when there are fewer different profiles than segments.
-        means = KMeans(solver="row", featuresCol="profile", predictionCol="cluster", k=k, maxIter=100, tol=SETTLED)
-        starts = [means.copy({means.seed: seed + i}).fit(points) for i in range(STARTS)]
+        points.count()
+        # The faster solver by blocks needs at least k different starting points, so it is only used where they abound.
+        means = KMeans(
+            solver="row" if different < 200 * k else "block", featuresCol="profile", predictionCol="cluster",
+            k=k, maxIter=100, tol=SETTLED, initSteps=4,
+        )
+        # Each run is a chain of short jobs, so they share the cluster.
+        with ThreadPool(STARTS) as pool:
+            run = inheritable_thread_target(points.sparkSession)(lambda i: means.copy({means.seed: seed + i}).fit(points))
+            starts = pool.map(run, range(STARTS))
     finally:
         points.unpersist()
     return PipelineModel([*profile.stages, min(starts, key=lambda m: m.summary.trainingCost)])
