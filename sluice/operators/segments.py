@@ -25,7 +25,7 @@ SETTLED = 5e-3
 
 
 def fit_segments(rows: DataFrame, k: int = 6, seed: int = 7) -> PipelineModel:
-    """Learn ``k`` segments from car_rental_data columns; ``rows`` must not be empty."""
+    """Learn ``k`` segments (two or more) from car_rental_data columns; ``rows`` must not be empty."""
     found = rows.agg(*[f(F.col(c).cast("double")).alias(f"{c}_{f.__name__}") for c in PROFILE for f in (F.avg, F.stddev_pop)]).first()
     scaled = ", ".join(_scaled(c, found[f"{c}_avg"], found[f"{c}_stddev_pop"]) for c in PROFILE)
     profile = Pipeline(stages=[
