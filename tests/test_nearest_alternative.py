@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from sluice.operators import nearest
 from sluice.operators.nearest import EARTH_KM, nearest_alternatives
 
 COLUMNS = "partition int, offset bigint, type string, owner_id bigint, latitude double, longitude double"
@@ -16,10 +17,10 @@ def _distance(a, b) -> float:
     return 2 * EARTH_KM * math.asin(min(1.0, math.sqrt(half)))
 
 
-def _check(spark, places: list[tuple]) -> None:
+def _check(spark, places: list[tuple], **options) -> None:
     rows = [(0, i, *place) for i, place in enumerate(places)]
     taking_part = [r for r in rows if r[3] is not None and r[4] is not None and abs(r[4]) <= 90 and abs(r[5]) <= 180]
-    got = nearest_alternatives(spark.createDataFrame(rows, COLUMNS)).collect()
+    got = nearest_alternatives(spark.createDataFrame(rows, COLUMNS), **options).collect()
     assert sorted(r.offset for r in got) == [r[1] for r in taking_part]
     for r in got:
         own = rows[r.offset]
@@ -42,6 +43,7 @@ def test_places_all_over_the_globe(spark):
         ("", 1, 0.0, 0.0), ("", 2, 0.0, 180.0), ("car", None, 0.0, 0.0), ("car", 1, None, 0.0), ("car", 1, 91.0, 0.0), ("car", 1, 0.0, 200.0),
     ]
     _check(spark, spread + edges + edges[:2])
+    _check(spark, spread + edges + edges[:2], tile_places=20)
 
 
 def test_one_owner_holds_a_crowded_city(spark):
@@ -49,6 +51,18 @@ def test_one_owner_holds_a_crowded_city(spark):
     city = [("car", 1, 40 + random.gauss(0, 0.01), -100 + random.gauss(0, 0.01)) for _ in range(300)]
     other_city = [("car", 2 + i % 3, 42 + random.gauss(0, 0.01), -100 + random.gauss(0, 0.01)) for i in range(300)]
     _check(spark, city + other_city + [("car", 1, 40.0, -100.0)] * 50)
+    _check(spark, city + other_city + [("car", 1, 40.0, -100.0)] * 50, tile_places=50)
+
+
+def test_few_places_are_searched_beyond_their_tile(spark, monkeypatch):
+    random.seed(5)
+    places = [(0, i, "car", i % 50, random.uniform(25, 49), random.uniform(-125, -67)) for i in range(20000)]
+    searched = []
+    search = nearest._search
+    monkeypatch.setattr(nearest, "_search", lambda wanted, *rest: searched.append(wanted.count()) or search(wanted, *rest))
+    got = nearest_alternatives(spark.createDataFrame(places, COLUMNS), tile_places=5000)
+    assert got.where("distance_km is not null").count() == len(places)
+    assert 0 < sum(searched) < len(places) / 5
 
 
 def test_no_listings(spark):
