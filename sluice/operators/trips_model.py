@@ -1,14 +1,15 @@
 """A model of how many trips a listing gets, from its other attributes.
 
-Text attributes are hashed into a fixed number of places each, so the model
+Each text attribute is hashed to the number of one of its places, so the model
 needs no dictionary and takes values it never met.  A random forest is
-trained level by level over all rows, in a few passes.
+trained level by level over all rows, in a few passes.  It keeps them in memory
+meanwhile, at one number per attribute.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 TARGET = "rentertripstaken"
 TEXTS = ["city", "type", "state", "fueltype", "make", "model"]
 NUMBERS = ["daily_rate", "rating", "reviewcount", "year"]
-#: Places per text attribute.
+#: Places per text attribute; NULL has one more.
 PLACES = 64
 #: Numbers are kept within this size, and NULL stands below them all.
 LARGEST = 1e9
@@ -27,19 +28,24 @@ def _number(c: str) -> Column:
     return F.coalesce(bounded, F.lit(-2 * LARGEST)).alias(f"{c}_number")
 
 
+def _place(c: str) -> Column:
+    """The text's place, marked as a category: its size means nothing."""
+    place = F.when(F.col(c).isNull(), PLACES).otherwise(F.pmod(F.xxhash64(c), F.lit(PLACES)))
+    return place.cast("double").alias(f"{c}_place", metadata={"ml_attr": {"type": "nominal", "num_vals": PLACES + 1}})
+
+
 def _prepared(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *map(_number, NUMBERS))
+    return rows.select("*", *map(_place, TEXTS), *map(_number, NUMBERS))
 
 
 def fit_trips(rows: DataFrame, trees: int = 10, depth: int = 6, seed: int = 7) -> PipelineModel:
     """Learn ``rentertripstaken`` from the other car_rental_data columns; rows without it must be left out."""
-    hashers = [FeatureHasher(inputCols=[c], outputCol=f"{c}_places", numFeatures=PLACES) for c in TEXTS]
-    places = [f"{c}_places" for c in TEXTS] + [f"{c}_number" for c in NUMBERS]
+    features = [f"{c}_place" for c in TEXTS] + [f"{c}_number" for c in NUMBERS]
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=TARGET, predictionCol="predicted_trips", numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy="0.5", seed=seed,
+        featureSubsetStrategy="0.5", maxBins=PLACES + 1, seed=seed,
     )
-    return Pipeline(stages=[*hashers, VectorAssembler(inputCols=places, outputCol="features"), forest]).fit(_prepared(rows))
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), forest]).fit(_prepared(rows))
 
 
 def predict_trips(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -49,6 +55,4 @@ def predict_trips(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def influence(model: PipelineModel) -> dict[str, float]:
     """How much each attribute contributes to the predictions; the shares add up to 1."""
-    weights = model.stages[-1].featureImportances.toArray()
-    shares = {c: float(weights[i * PLACES : (i + 1) * PLACES].sum()) for i, c in enumerate(TEXTS)}
-    return shares | {c: float(w) for c, w in zip(NUMBERS, weights[len(TEXTS) * PLACES :])}
+    return {c: float(w) for c, w in zip(TEXTS + NUMBERS, model.stages[-1].featureImportances.toArray())}

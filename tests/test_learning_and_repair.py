@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from sluice.functions.messages import decode_messages, rejected_rows
+from sluice.operators import trips_model
 from sluice.operators.repair import repair_messages
 from sluice.operators.validity import snapshot_on
 from sluice.plans import history, rentals, streams
@@ -28,6 +29,11 @@ def test_predicted_trips_beat_the_mean(spark, sf_mid, work):
     assert abs(sum(r.share for r in spark.read.parquet(f"{work}/influence").collect()) - 1) < 1e-6
 
 
+def test_trips_are_learned_from_one_number_per_attribute(spark, sf_small):
+    model = trips_model.fit_trips(rentals.car_rental_data(spark, sf_small).dropna(subset=[trips_model.TARGET]), trees=2)
+    assert model.stages[-1].numFeatures == len(trips_model.TEXTS + trips_model.NUMBERS) == len(trips_model.influence(model))
+
+
 def test_repair_of_single_messages(spark):
     # Messages made up for the test.
     cases = [
