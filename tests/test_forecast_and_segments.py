@@ -6,9 +6,10 @@ import datetime as dt
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
 
 from sluice.operators.forecast import forecast_outcomes
-from sluice.operators.segments import PROFILE, assign_segments
+from sluice.operators.segments import PROFILE, assign_segments, fit_segments
 from sluice.plans import outcomes, rentals
 
 
@@ -63,6 +64,29 @@ def test_segments_are_tight_and_stored(spark, sf_small, work):
     assert sum(r.listings for r in spark.read.parquet(f"{work}/segments").collect()) == len(frame)
 
 
+def test_starts_run_over_groups_of_close_profiles(spark, monkeypatch):
+    # Made-up listings: four offers with small differences, 2500 of each.
+    rows = spark.range(10000).selectExpr(
+        "id % 4 + (id % 97) / 1e4 as rating", "cast(id % 4 * 10 as int) as rentertripstaken", "cast(id % 2 as int) as reviewcount",
+        "50 + id % 4 + (id % 89) / 1e4 as daily_rate", "2020 as year",
+    )
+    fitted = []
+    fit = KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, points: fitted.append(points.count()) or fit(self, points))
+    model = fit_segments(rows, 2)
+    assert max(fitted) <= 100
+    sizes = assign_segments(model, rows).groupBy("segment", "rentertripstaken").count().collect()
+    assert len(sizes) == 4 and {r.segment for r in sizes} == {1, 2} and {r["count"] for r in sizes} == {2500}
+
+
+def test_small_differences_beside_large_ones_count(spark):
+    # Made-up listings: two far apart offers, each in three close variants.
+    rows = spark.range(6000).selectExpr(
+        "id % 2 * 100.0 + id % 3 as rating", "1 as rentertripstaken", "1 as reviewcount", "id % 2 * 100.0 + id % 3 as daily_rate", "2020 as year",
+    )
+    assert assign_segments(fit_segments(rows, 6), rows).select("segment").distinct().count() == 6
+
+
 def test_segments_of_one_repeated_listing(spark, sf_small, work):
     topic = rentals.listing_topic(spark, sf_small)
     first = rentals.rental_message_check(spark, sf_small).where("status = 'ok'").orderBy("partition", "offset").limit(1)
