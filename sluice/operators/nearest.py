rental_nearest_alternative: build the search tree in one pass over the places

Symptom: The table of places was read about fifteen times: once per tile level to count cells, and twice per level of the search, each time with a shuffle of all places to compare a few of them.
Evidence: Over 1.1 million messages the query read 19.2 million rows and wrote 716 MB of shuffle; over 0.11 million messages 1.72 million rows and 76 MB. The event log shows 13 full scans of the 1.06 million places.
Fix: Cells of several tile levels are counted in one scan. Each place learns its leaf of the search tree while its tile is in memory, so the search walks one row per leaf, and one join compares the places of the leaves that are left. Only the places that were searched for are joined with what was found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2015 -> 1809 s, shuffle 7.26 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 5.00 GB, longest task 59 -> 58 s, peak JVM execution memory of a task 277 -> 272 MB; at 6 GB of input CPU 10085 -> 7405 s, shuffle 51.14 -> 21.79 GB, spill 0.00 -> 0.00 GB, read 55.40 -> 30.39 GB, longest task 86 -> 87 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2193 -> 1749 s, shuffle 7.26 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 5.00 GB, longest task 64 -> 58 s, peak JVM execution memory of a task 277 -> 272 MB.

@@ -10,6 +10,10 @@ through the cells: it drops those that hold only its own owner, and those that l
 further off than some other owner's place already seen.  What is left per search is a
 few cells at each level, however large or crowded the table is, so no place is compared
 with all others.
+
+The cells are divided down to leaves of a few places.  A place's leaf is found along with
+its tile, so the search reads one row per leaf, and the places themselves only once, when
+those of the leaves that are left are compared.
 """
 
 from __future__ import annotations
@@ -29,10 +33,12 @@ from sluice.session import new_work_dir
 EARTH_KM = 6371.0
 #: Cells of the finest level halve the sphere's width this many times (about 6 m); each level has this many fewer.
 FINEST, STEP = 21, 3
-#: Places of a cell that are compared one by one.
+#: Places of a cell that are compared one by one; a cell with more is divided.
 LEAF_PLACES = 32
 #: Places of a tile at most; a fuller cell is divided into those this many levels further down.
 TILE_PLACES, TILE_STEP = 16384, 2
+#: Levels whose cells are counted in one pass over the places.
+COUNTED_LEVELS = 10
 #: Places that one looks at on each side in its tile; a longer look is left to the search through the cells.
 REACH = 1000
 AXES = "xyz"
@@ -54,12 +60,13 @@ def nearest_alternatives(rows: DataFrame, tile_places: int = TILE_PLACES) -> Dat
     )
     message = F.struct("owner_id", "partition", "offset")
     places = _stored(located.groupBy("kind", "lat", "lon").agg(F.min(message).alias("low"), F.max(message).alias("high")).select("*", *_point()))
-    known = _stored(_look_around(places, tile_places))
-    wanted = known.where("low.owner_id = high.owner_id and not settled")
+    looked = _stored(_look_around(places, tile_places))
+    result = ["kind", "lat", "lon", "low", "high", "near"]
+    known, wanted = looked.where("settled").select(*result), _stored(looked.where("not settled").drop("settled", "leaf"))
     if not wanted.isEmpty():
-        found = _search(wanted.select("kind", "owner_id", *AXES, "best"), places)
-        known = known.join(found, ["kind", "owner_id", *AXES], "left").withColumn("near", F.least("near", "found"))
-    known = known.select("kind", "lat", "lon", "low", "high", "near")
+        found = _search(wanted.select("kind", "owner_id", *AXES, "best"), looked)
+        searched = wanted.join(found, ["kind", "owner_id", *AXES], "left").withColumn("near", F.least("near", "found"))
+        known = known.union(searched.select(*result))
     here = F.when(F.col("owner_id") != F.col("low.owner_id"), F.col("low")).when(F.col("owner_id") != F.col("high.owner_id"), F.col("high"))
     return located.join(known, ["kind", "lat", "lon"]).withColumn("here", here).select(
         "partition", "offset",
@@ -80,38 +87,46 @@ def _point() -> list[Column]:
     return [(F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")]
 
 
-def _cell(level: int) -> Column:
-    """Number of the cell that a point is in, at ``level`` halvings of the sphere's width."""
-    axes = [F.least(F.floor((F.col(a) + 1) * 2 ** (level - 1)), F.lit(2**level - 1)) for a in AXES]
+def _cell(level: int | Column, point: str = "") -> Column:
+    """Number of the cell that a point is in, at ``level`` halvings of the sphere's width; ``point`` is its columns' prefix."""
+    axes = [F.least(F.floor((F.col(f"{point}{a}") + 1) * 2 ** (level - 1)), F.lit(2**level - 1)).cast("bigint") for a in AXES]
     return reduce(lambda cell, axis: F.shiftleft(cell, FINEST).bitwiseOR(axis), axes)
 
 
+def _cell_above(level: int, counted: int) -> Column:
+    """Number of the cell at ``level`` that holds the whole ``cell`` of the level ``counted``."""
+    kept = reduce(lambda mask, axis: mask << FINEST | axis, [2**level - 1] * len(AXES))
+    return F.shiftright("cell", counted - level).bitwiseAND(F.lit(kept).cast("bigint"))
+
+
 def _squared(differences: list[Column]) -> Column:
     return reduce(add, [d * d for d in differences])
 
 
 def _look_around(places: DataFrame, tile_places: int) -> DataFrame:
-    """``places`` with the nearest message of another owner in the same tile: ``near``, ``best`` and ``settled``.
+    """``places`` with the nearest message of another owner in the same tile: ``near``, ``best``, ``settled`` and ``leaf``.
 
-    ``best`` is the squared straight distance, and ``settled`` says that nothing outside the tile is nearer.
+    ``best`` is the squared straight distance, ``settled`` says that nothing outside the tile is
+    nearer, or that the place has two owners, and ``leaf`` is the level of the place's leaf.
     """
-    tiled, level = places.withColumn("level", F.lit(0)), 0
+    tiled, level, counted = places.withColumn("level", F.lit(0)), 0, -1
     while level + TILE_STEP <= FINEST:
-        counts = tiled.where(F.col("level") == level).groupBy("kind", _cell(level).alias("cell")).count()
-        full = _stored(counts.where(F.col("count") > tile_places).select("kind", "cell", F.lit(True).alias("full")))
+        if level > counted:
+            counted = min(level + COUNTED_LEVELS, FINEST) - TILE_STEP
+            counts = _stored(tiled.where(F.col("level") == level).groupBy("kind", _cell(counted).alias("cell")).count())
+        cells = counts.groupBy("kind", _cell_above(level, counted).alias("cell")).agg(F.sum("count").alias("count"))
+        full = _stored(cells.where(F.col("count") > tile_places).select("kind", "cell", F.lit(True).alias("full")))
         if full.isEmpty():
             break
         tiled = tiled.withColumn("cell", _cell(level)).join(full, ["kind", "cell"], "left")
         level += TILE_STEP
         tiled = tiled.withColumn("level", F.when(F.col("full"), level).otherwise(F.col("level"))).drop("cell", "full")
-    # The number of a place's cell at its own tile's level.
-    cell = reduce(lambda other, at: F.when(F.col("level") == at, _cell(at)).otherwise(other), range(TILE_STEP, level + 1, TILE_STEP), F.lit(0).cast("bigint"))
-    tiled = tiled.withColumn("cell", cell)
+    tiled = tiled.withColumn("cell", _cell(F.col("level")))
     looked = StructType([*tiled.schema.fields]).add("other", places.schema["low"].dataType)
-    looked = looked.add("best", "double").add("distance_km", "double").add("settled", "boolean")
+    looked = looked.add("best", "double").add("distance_km", "double").add("settled", "boolean").add("leaf", "integer")
     near = F.when(F.col("other").isNotNull(), F.struct("distance_km", "other.partition", "other.offset"))
     return tiled.groupBy("kind", "level", "cell").applyInArrow(_nearest_in_tile, looked).select(
-        *places.columns, F.col("low.owner_id").alias("owner_id"), near.alias("near"), "best", "settled"
+        *places.columns, F.col("low.owner_id").alias("owner_id"), near.alias("near"), "best", "settled", "leaf"
     )
 
 
@@ -141,54 +156,70 @@ def _nearest_in_tile(tile: pa.Table) -> pa.Table:
     width = 2.0 ** (1 - level)
     into = (points + 1) % width
     border = np.minimum(into, width - into).min(axis=1) if level else np.full(n, np.inf)
-    settled = best <= border**2
+    settled = (best <= border**2) | (low != high)
     settled[np.concatenate([*looking.values()])] = False
     messages = pa.chunked_array([*tile["low"].chunks, *tile["high"].chunks])
     other = messages.take(pa.array(np.where(low[near] != low, near, near + n), mask=near < 0))
     opposite = np.sqrt(((points + points[near]) ** 2).sum(axis=1))
     distance = 2 * EARTH_KM * np.arctan2(np.sqrt(best), opposite)
-    for name, column in {"other": other, "best": pa.array(best), "distance_km": pa.array(distance), "settled": pa.array(settled)}.items():
+    for name, column in {"other": other, "best": pa.array(best), "distance_km": pa.array(distance), "settled": pa.array(settled), "leaf": pa.array(_leaf_levels(points, level))}.items():
         tile = tile.append_column(name, column)
     return tile
 
 
+def _leaf_levels(points: np.ndarray, level: int) -> np.ndarray:
+    """For each place of a tile of ``level``, the first level, from 1, that leaves few places in its cell."""
+    levels, crowded = np.full(len(points), FINEST, np.int32), np.arange(len(points))
+    for at in range(max(level, 1), FINEST):
+        x, y, z = np.minimum((points[crowded] + 1) * 2.0 ** (at - 1), 2**at - 1).astype(np.int64).T
+        _, cell, count = np.unique((x << FINEST | y) << FINEST | z, return_inverse=True, return_counts=True)
+        few = count[cell] <= LEAF_PLACES
+        levels[crowded[few]], crowded = at, crowded[~few]
+        if not crowded.size:
+            break
+    return levels
+
+
 def _search(wanted: DataFrame, places: DataFrame) -> DataFrame:
     """(``kind``, ``owner_id``, ``x``, ``y``, ``z``, ``found``): the nearest message of another owner for each wanted place.
 
     ``best`` of a wanted place is the squared distance within which there is one, or infinite.
     """
     place = ["kind", "owner_id", *AXES]
+    leaves = _stored(places.groupBy("kind", "leaf", _cell(F.col("leaf")).alias("cell")).agg(
+        F.min(F.struct("low.owner_id", *AXES)).alias("first"), F.max(F.struct("high.owner_id", *AXES)).alias("last"),
+        *[f(a).alias(f"{f.__name__}_{a}") for a in AXES for f in (F.min, F.max)],
+    ).drop("cell"))
     # Everything is one cell at first.
     open_cells, level, results = wanted.withColumn("cell", F.lit(0).cast("bigint")), 0, []
     while True:
         below = min(level + STEP, FINEST)
-        cells = places.groupBy("kind", _cell(level).alias("cell") if level else F.lit(0).cast("bigint").alias("cell"), _cell(below).alias("inner")).agg(
-            F.count("*").alias("places"),
-            F.min(F.struct("low.owner_id", *AXES)).alias("first"), F.max(F.struct("high.owner_id", *AXES)).alias("last"),
-            *[f(a).alias(f"{f.__name__}_{a}") for a in AXES for f in (F.min, F.max)],
+        # A leaf's least x, y and z are a point of its cell, though not always a place.
+        inner = leaves.where(F.col("leaf") > level).withColumn("is_leaf", F.col("leaf") <= below).withColumn("leaf", F.least("leaf", F.lit(below)))
+        cells = inner.groupBy("kind", _cell(level, "min_").alias("cell"), "is_leaf", "leaf", _cell(F.col("leaf"), "min_").alias("inner")).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"),
+            *[f(f"{f.__name__}_{a}").alias(f"{f.__name__}_{a}") for a in AXES for f in (F.min, F.max)],
         )
         gaps = [F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in AXES]
         seen = [F.when(F.col(f"{p}.owner_id") != F.col("owner_id"), _squared([F.col(f"{p}.{a}") - F.col(a) for a in AXES])) for p in ("first", "last")]
         met = open_cells.join(cells, ["kind", "cell"]).select(
-            *place, F.col("inner").alias("cell"), "places", "best", _squared(gaps).alias("gap"), F.least(*seen).alias("seen")
+            *place, F.col("inner").alias("cell"), "is_leaf", "leaf", "best", _squared(gaps).alias("gap"), F.least(*seen).alias("seen")
         ).where("seen is not null and gap <= best")
         best = F.least("best", F.min("seen").over(Window.partitionBy(*place)))
         kept = met.withColumn("best", best).where("gap <= best").drop("gap", "seen").checkpoint()
-        level = below
-        small = F.col("places") <= (LEAF_PLACES if level < FINEST else 2**62)
-        results.append(_compare(kept.where(small), places.withColumn("cell", _cell(level))))
-        open_cells = kept.where(~small).drop("places")
+        results.append(kept.where("is_leaf").select(*place, "leaf", "cell"))
+        open_cells, level = kept.where("not is_leaf").select(*place, "best", "cell"), below
         if level == FINEST or open_cells.isEmpty():
             break
-    return reduce(DataFrame.union, results).groupBy(*place).agg(F.min("near").alias("found"))
+    return _compare(reduce(DataFrame.union, results), places)
 
 
 def _compare(searches: DataFrame, places: DataFrame) -> DataFrame:
-    """The nearest message of another owner within each search's cells of this level."""
-    there = places.select("kind", "cell", "low", "high", *[F.col(a).alias(f"to_{a}") for a in AXES])
+    """The nearest message of another owner within each search's leaves."""
+    there = places.select("kind", "leaf", _cell(F.col("leaf")).alias("cell"), "low", "high", *[F.col(a).alias(f"to_{a}") for a in AXES])
     other = F.when(F.col("low.owner_id") != F.col("owner_id"), F.col("low")).when(F.col("high.owner_id") != F.col("owner_id"), F.col("high"))
     apart = F.sqrt(_squared([F.col(a) - F.col(f"to_{a}") for a in AXES]))
     opposite = F.sqrt(_squared([F.col(a) + F.col(f"to_{a}") for a in AXES]))
-    pairs = searches.join(there, ["kind", "cell"]).withColumn("other", other).where("other is not null")
+    pairs = searches.join(there, ["kind", "leaf", "cell"]).withColumn("other", other).where("other is not null")
     near = F.struct((2 * EARTH_KM * F.atan2(apart, opposite)).alias("distance_km"), "other.partition", "other.offset")
-    return pairs.groupBy("kind", "owner_id", *AXES).agg(F.min(near).alias("near"))
+    return pairs.groupBy("kind", "owner_id", *AXES).agg(F.min(near).alias("found"))

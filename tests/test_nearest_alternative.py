@@ -65,5 +65,17 @@ def test_few_places_are_searched_beyond_their_tile(spark, monkeypatch):
     assert 0 < sum(searched) < len(places) / 5
 
 
+def test_crowded_places_are_read_once_to_compare_them(spark):
+    random.seed(6)
+    cities = [(0, i, random.choice(["car", None]), 1 if i % 2 else 2 + i % 5, 40 + i % 2 + random.gauss(0, 0.01), -100 + random.gauss(0, 0.01)) for i in range(800)]
+    listings = spark.createDataFrame(cities, COLUMNS)
+    once = nearest_alternatives(listings, tile_places=50)
+    # The stored places that are settled, those that are searched for, and those that they are compared with.
+    scans = once._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count(" parquet")
+    assert scans == 3
+    repeated = nearest_alternatives(listings.union(listings), tile_places=50)
+    assert sorted(repeated.collect()) == sorted(once.collect() * 2)
+
+
 def test_no_listings(spark):
     assert nearest_alternatives(spark.createDataFrame([], COLUMNS)).collect() == []
