owner_fleet_suggestions: share shortlists instead of whole rankings

Symptom: The query wrote and read many times more shuffle than it reads, and one task ranked all models of all sets of states.
Evidence: Over 1.1 million messages it wrote 410 MB of shuffle and read 421 MB. 152 MB were full rankings (4.2 million places, of which an owner needs its own number of models plus three), 72 MB were owners repeated once per wanted place, and the listed models were shuffled twice.
Fix: Owners with the same states and as many models share a shortlist of just the places they need, and join it once each. The sets of states no longer wait for the number of models, and both uses of the listed models share one shuffle. Demand per state is stored first, so its real size decides how it is joined; no broadcast is forced.
Effect: at 1 GB of input CPU 1434 -> 1299 s, shuffle 3.81 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.86 GB, longest task 56 -> 62 s, peak JVM execution memory of a task 1848 -> 1917 MB; at 6 GB of input CPU 6228 -> 5305 s, shuffle 20.22 -> 11.45 GB, spill 5.31 -> 5.31 GB, read 6.12 -> 5.17 GB, longest task 78 -> 70 s, peak JVM execution memory of a task 2994 -> 2802 MB; with hot keys, at 1 GB of input CPU 1475 -> 1266 s, shuffle 3.81 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.86 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 1848 -> 1917 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.generator import MAJOR_CITIES
+from sluice.session import new_work_dir
 
 FUEL_TYPES = ["Hybrid", "Gasoline", "Electric", "Diesel"]
 
@@ -212,21 +213,27 @@ def price_position(rows: DataFrame) -> DataFrame:
 def fleet_suggestions(rows: DataFrame, k: int = 3) -> DataFrame:
     """Per owner, the ``k`` models most in demand in the owner's states that the owner does not list.
 
-    Takes ``owner_id``, ``state``, ``make``, ``model`` and ``trips``, none of the first four NULL.
+    Takes ``owner_id``, ``state``, ``make``, ``model`` and ``trips``; rows with a NULL in the first four take no part.
     Owners active in the same states share one ranking of models, so the work grows with
     the different sets of states times the models demanded there.  An owner with m models
-    needs no more than the first k + m places.
+    needs no more than the first k + m places, so owners with the same states and as many
+    models share a shortlist of that length.
     """
+    # With these filters in place joins add none of their own, so both uses of ``listed`` share one shuffle.
+    rows = rows.where("owner_id is not null and state is not null and make is not null and model is not null")
     listed = rows.select("owner_id", "make", "model").distinct()
-    owners = rows.groupBy("owner_id").agg(F.array_sort(F.collect_set("state")).alias("states")).join(
-        listed.groupBy("owner_id").agg(F.count(F.lit(1)).alias("models")), "owner_id"
-    )
-    demand = rows.groupBy("state", "make", "model").agg(F.sum("trips").alias("demand"))
-    areas = owners.select("states").distinct().select("states", F.explode("states").alias("state"))
+    active = rows.groupBy("owner_id").agg(F.array_sort(F.collect_set("state")).alias("states"))
+    owners = active.join(listed.groupBy("owner_id").agg(F.count(F.lit(1)).alias("models")), "owner_id")
+    # Stored, so that its size is known when the join is planned: the other side grows with the models of every state.
+    path = new_work_dir(rows.sparkSession, "model-demand")
+    rows.groupBy("state", "make", "model").agg(F.sum("trips").alias("demand")).write.parquet(path)
+    demand = rows.sparkSession.read.parquet(path)
+    areas = active.select("states").distinct().select("states", F.explode("states").alias("state"))
     in_area = areas.join(demand, "state").groupBy("states", "make", "model").agg(F.sum("demand").alias("demand"))
     best = [F.col("demand").desc(), "make", "model"]
-    places = in_area.withColumn("place", F.row_number().over(Window.partitionBy("states").orderBy(*best)).cast("bigint"))
-    wanted = owners.select("owner_id", "states", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("models") + k)).alias("place"))
-    missing = wanted.join(places, ["states", "place"]).join(listed, ["owner_id", "make", "model"], "left_anti")
+    places = in_area.withColumn("place", F.row_number().over(Window.partitionBy("states").orderBy(*best)))
+    sizes = owners.select("states", "models").distinct()
+    shortlists = sizes.join(places, "states").where(F.col("place") <= F.col("models") + k)
+    missing = owners.join(shortlists, ["states", "models"]).join(listed, ["owner_id", "make", "model"], "left_anti")
     ranked = missing.withColumn("rank", F.row_number().over(Window.partitionBy("owner_id").orderBy("place")).cast("int"))
     return ranked.where(F.col("rank") <= k).select("owner_id", "make", "model", "demand", "rank")

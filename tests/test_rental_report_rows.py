@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 
 from sluice.operators import rental_reports as reports
@@ -56,3 +59,24 @@ def test_fleet_suggestions_skip_models_listed_in_any_state(rows):
     assert values(reports.fleet_suggestions(known, k=1)) == {
         (1, "Audi", "A4", 5, 1), (2, "Kia", "Rio", 20, 1), (3, "Ford", "Focus", 5, 1),
     }
+
+
+def test_fleet_suggestions_share_their_reads(spark):
+    random.seed(7)
+    owners, states, models = [None, 1, 1, 1, *range(1, 20)], ["CA", "NV", "TX", "", None], ["A", "B", "C", "D", "", None]
+    listings = [(random.choice(owners), random.choice(states), random.choice("KL"), random.choice(models), random.randrange(4)) for _ in range(90)]
+    listings += listings[:20]
+    found = reports.fleet_suggestions(spark.createDataFrame(listings, "owner_id bigint, state string, make string, model string, trips bigint"))
+    known, expected = [x for x in listings if None not in x], set()
+    for owner in {x[0] for x in known}:
+        active, own = {x[1] for x in known if x[0] == owner}, {x[2:4] for x in known if x[0] == owner}
+        demand = Counter()
+        for _, state, make, model, trips in known:
+            if state in active and (make, model) not in own:
+                demand[make, model] += trips
+        best = sorted(demand, key=lambda m: (-demand[m], m))[:3]
+        expected |= {(owner, *m, demand[m], i) for i, m in enumerate(best, 1)}
+    assert values(found) == expected
+    # The listings are read for the states of each owner and for the models of each owner.
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == 2
