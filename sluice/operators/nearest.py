rental_nearest_alternative: drop compared places beyond the known distance

Symptom: Comparing the places of all levels in one join made its task sort more pairs at once.
Evidence: Over 11 million messages (a copy with shifted places and owners) the largest task held 606 MB.
Fix: Pairs further apart than an alternative that is already known are dropped before they are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2015 -> 1809 s, shuffle 7.26 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 5.00 GB, longest task 59 -> 58 s, peak JVM execution memory of a task 277 -> 272 MB; at 6 GB of input CPU 10085 -> 7405 s, shuffle 51.14 -> 21.79 GB, spill 0.00 -> 0.00 GB, read 55.40 -> 30.39 GB, longest task 86 -> 87 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2193 -> 1749 s, shuffle 7.26 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 5.00 GB, longest task 64 -> 58 s, peak JVM execution memory of a task 277 -> 272 MB.

@@ -207,7 +207,7 @@ def _search(wanted: DataFrame, places: DataFrame) -> DataFrame:
         ).where("seen is not null and gap <= best")
         best = F.least("best", F.min("seen").over(Window.partitionBy(*place)))
         kept = met.withColumn("best", best).where("gap <= best").drop("gap", "seen").checkpoint()
-        results.append(kept.where("is_leaf").select(*place, "leaf", "cell"))
+        results.append(kept.where("is_leaf").select(*place, "best", "leaf", "cell"))
         open_cells, level = kept.where("not is_leaf").select(*place, "best", "cell"), below
         if level == FINEST or open_cells.isEmpty():
             break
@@ -215,11 +215,11 @@ def _search(wanted: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _compare(searches: DataFrame, places: DataFrame) -> DataFrame:
-    """The nearest message of another owner within each search's leaves."""
+    """The nearest message of another owner within each search's leaves, of those no further than its ``best``."""
     there = places.select("kind", "leaf", _cell(F.col("leaf")).alias("cell"), "low", "high", *[F.col(a).alias(f"to_{a}") for a in AXES])
     other = F.when(F.col("low.owner_id") != F.col("owner_id"), F.col("low")).when(F.col("high.owner_id") != F.col("owner_id"), F.col("high"))
-    apart = F.sqrt(_squared([F.col(a) - F.col(f"to_{a}") for a in AXES]))
+    squared = _squared([F.col(a) - F.col(f"to_{a}") for a in AXES])
     opposite = F.sqrt(_squared([F.col(a) + F.col(f"to_{a}") for a in AXES]))
-    pairs = searches.join(there, ["kind", "leaf", "cell"]).withColumn("other", other).where("other is not null")
-    near = F.struct((2 * EARTH_KM * F.atan2(apart, opposite)).alias("distance_km"), "other.partition", "other.offset")
+    pairs = searches.join(there, ["kind", "leaf", "cell"]).where(squared <= F.col("best")).withColumn("other", other).where("other is not null")
+    near = F.struct((2 * EARTH_KM * F.atan2(F.sqrt(squared), opposite)).alias("distance_km"), "other.partition", "other.offset")
     return pairs.groupBy("kind", "owner_id", *AXES).agg(F.min(near).alias("found"))
